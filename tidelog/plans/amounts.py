@@ -14,12 +14,99 @@ from tidelog.operators.ingest import int_value_ok, int_value_quarantine
 from tidelog.operators.ordered import offset_block
 from tidelog.operators.tables import latest_by_key
 from tidelog.operators.windows import assign_windows, with_retention
-from tidelog.plans.common import AMOUNTS, publish
+from tidelog.operators.publish import write_lines
+from tidelog.plans.common import AMOUNTS, publish, written
+from tidelog.plans.sql_fragments import be_int32, plus_one_int32
 from tidelog.sources.logs import read_log
 
 LATE_WINDOW = "20 seconds"
 RETENTION = "1 day"
 
+_V = be_int32("value")
+
+# Records per key bytes: distinct positions with a key and a 4-byte value.
+RECORDS_PER_KEY_SQL = """
+SELECT decode(key) AS key_text, count(*) AS records
+FROM (SELECT DISTINCT topic, "partition", "offset", key FROM amount_log
+      WHERE key IS NOT NULL AND octet_length(value) = 4)
+GROUP BY key
+"""
+
+# The latest record per key bytes, absent when it is a tombstone.
+LATEST_AMOUNT_BYTES_SQL = """
+SELECT key, value, "partition", "offset" AS log_offset, "timestamp"
+FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) AS rn
+      FROM amount_log WHERE key IS NOT NULL)
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+# Each null or 4-byte amount and the amount plus one, wrapping.
+AMOUNT_INCREMENTS_SQL = f"""
+SELECT topic, "partition", log_offset, amount_in, {plus_one_int32("amount_in")} AS amount_out
+FROM (SELECT DISTINCT topic, "partition", "offset" AS log_offset, {_V} AS amount_in
+      FROM amount_log WHERE value IS NULL OR octet_length(value) = 4)
+"""
+
+_STATE = """
+SELECT key, value FROM (
+  SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) AS rn
+  FROM amount_log WHERE key IS NOT NULL AND (value IS NULL OR octet_length(value) = 4))
+WHERE rn = 1
+"""
+
+# The live amount table, each latest amount plus one.
+INCREMENTED_AMOUNT_TABLE_SQL = f"""
+SELECT decode(key) AS key_text, {plus_one_int32(_V)} AS amount
+FROM ({_STATE}) WHERE value IS NOT NULL
+"""
+
+# Every key's current state plus one; tombstones give null and deleted.
+MAPPED_AMOUNT_STATE_SQL = f"""
+SELECT decode(key) AS key_text, CASE WHEN value IS NOT NULL THEN {plus_one_int32(_V)} END AS amount,
+       value IS NULL AS deleted
+FROM ({_STATE})
+"""
+
+# One incremented amount (or null for a delete) per keyed record.
+INCREMENT_CHANGELOG_SQL = f"""
+SELECT decode(key) AS key_text, "partition", "offset" AS log_offset, "timestamp",
+       CASE WHEN value IS NOT NULL THEN {plus_one_int32(_V)} END AS amount
+FROM (SELECT DISTINCT * FROM amount_log
+      WHERE key IS NOT NULL AND (value IS NULL OR octet_length(value) = 4))
+"""
+
+# Keys and amounts re-encoded as UTF-8 and 4-byte big-endian bytes.
+REENCODED_AMOUNTS_SQL = f"""
+SELECT topic, "partition", log_offset, encode(decode(key)) AS key, v AS value, hex(v) AS value_hex
+FROM (SELECT DISTINCT topic, "partition", "offset" AS log_offset, key,
+             CASE WHEN value IS NOT NULL THEN unhex(lpad(hex({_V}), 8, '0')) END AS v
+      FROM amount_log WHERE value IS NULL OR octet_length(value) = 4)
+"""
+
+# Printer lines '[amounts]: key, amount'.
+AMOUNT_LINES_SQL = f"""
+SELECT DISTINCT topic, "partition", "offset" AS log_offset,
+       '[amounts]: ' || coalesce(decode(key), 'null') || ', ' || coalesce(CAST({_V} AS VARCHAR), 'null') AS line
+FROM amount_log WHERE value IS NULL OR octet_length(value) = 4
+"""
+
+# Records per key in 20 s windows, dropping records whose window ended more
+# than a day before the largest earlier record time of their partition.
+LATE_TOLERANT_WINDOW_COUNTS_SQL = """
+WITH counted AS (
+  SELECT DISTINCT topic, "partition", "offset", key, epoch_us("timestamp") AS t
+  FROM amount_log WHERE key IS NOT NULL AND octet_length(value) = 4),
+seen AS (
+  SELECT *, (t // 20000000) * 20000000 AS ws,
+         max(t) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time
+  FROM counted)
+SELECT decode(key) AS key_text, to_timestamp(ws // 1000000) AS window_start, count(*) AS records
+FROM seen
+WHERE stream_time IS NULL OR ws + 20000000 >= stream_time - 86400000000
+GROUP BY key, ws
+"""
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(spark, data_dir, AMOUNTS[0])
@@ -85,23 +172,19 @@ def table_map_values(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("value").isNull().alias("deleted"))
 
 
-def amount_table_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_table_changelog(spark: SparkSession, data_dir: str, topic: str = "shop.amounts.incremented",
+                           num_partitions: int = 4) -> DataFrame:
     """The table increment's changelog: per record the new amount + 1, or null
-    for a delete, in log order."""
+    for a delete, in log order. It is also published as a topic with the key
+    bytes kept, 4-byte values and tombstones for deletes."""
     r = amount_records(spark, data_dir).filter(F.col("key").isNotNull())
-    return r.select("key_text", "partition", F.col("offset").alias("log_offset"), "timestamp",
-                    P.increment_int32("amount").alias("amount"))
-
-
-def publish_amount_changelog(spark: SparkSession, data_dir: str, topic: str = "shop.amounts.incremented",
-                             num_partitions: int = 4) -> DataFrame:
-    """Write the increment changelog as a topic: key bytes kept, 4-byte values,
-    tombstones for deletes."""
-    r = amount_records(spark, data_dir).filter(F.col("key").isNotNull())
-    records = r.select("key", P.encode_int32(P.increment_int32("amount")).alias("value"), "timestamp",
-                       F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
-    return publish(records, "amount_table_changelog", topic, num_partitions, ["source_offset", "source_partition"],
-                   offset_block("source_offset"), [F.col("source_partition"), F.col("source_offset")])
+    changes = r.select("key", "key_text", "partition", "offset", "timestamp",
+                       P.increment_int32("amount").alias("amount")).checkpoint()
+    records = changes.select("key", P.encode_int32("amount").alias("value"), "timestamp",
+                             F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
+    publish(records, "amount_table_changelog", topic, num_partitions, ["source_offset", "source_partition"],
+            offset_block("source_offset"), [F.col("source_partition"), F.col("source_offset")])
+    return changes.select("key_text", "partition", F.col("offset").alias("log_offset"), "timestamp", "amount")
 
 
 def primitive_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +198,9 @@ def primitive_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def print_sink(spark: SparkSession, data_dir: str, label: str = "amounts") -> DataFrame:
     """Each amount record as the line '[label]: key, amount'."""
     r = amount_records(spark, data_dir)
-    return r.select("topic", "partition", F.col("offset").alias("log_offset"),
-                    printer_line(label, F.col("key_text"), F.col("amount")).alias("line"))
+    out = r.select("topic", "partition", F.col("offset").alias("log_offset"),
+                   printer_line(label, F.col("key_text"), F.col("amount")).alias("line"))
+    return written(out, "print_sink", lambda df, folder: write_lines(df, f"{folder}/lines"))
 
 
 def _late_flagged(spark: SparkSession, data_dir: str) -> DataFrame:

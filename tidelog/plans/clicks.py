@@ -20,10 +20,10 @@ from tidelog.functions.text import consumer_line, record_json
 from tidelog.operators.counts import count_by, count_changelog, windowed_count_changelog
 from tidelog.operators.ingest import decoded_ok, wire_quarantine
 from tidelog.operators.ordered import offset_block, time_block
-from tidelog.operators.publish import place_records, write_topic
+from tidelog.operators.publish import place_records, write_lines, write_topic
 from tidelog.operators.records import apply_mapper, unwindow
 from tidelog.operators.windows import assign_windows, windowed_count, with_retention
-from tidelog.plans.common import CLICKS, decoded, decoded_records, publish, registry
+from tidelog.plans.common import CLICKS, decoded, decoded_records, publish, registry, written
 from tidelog.session import run_dir
 from tidelog.sources.logs import read_log
 
@@ -33,6 +33,19 @@ HOP_SIZE, HOP_SLIDE = "10 seconds", "2 seconds"
 TUMBLE_SIZE = "20 seconds"
 RETENTION = "1 day"
 
+# One row per click log position with its number of copies.
+CLICK_POSITIONS_WITH_COPIES_SQL = """
+SELECT topic, "partition", "offset" AS log_offset, "timestamp", key, value, count(*) AS copies
+FROM click_log GROUP BY ALL
+"""
+
+# Each click record's five 10 s windows advancing by 2 s, by record time.
+CLICK_HOPPING_WINDOWS_SQL = """
+SELECT DISTINCT "partition", "offset" AS log_offset, to_timestamp(s) AS window_start, to_timestamp(s + 10) AS window_end
+FROM (SELECT "partition", "offset", (epoch_us("timestamp") // 2000000 - i) * 2 AS s
+      FROM click_log, range(5) AS r(i))
+"""
+
 ship_by_value(__name__)
 
 
@@ -162,8 +175,9 @@ def click_log_consume(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic", "partition", F.col("offset").alias("log_offset"), P.decode_utf8("key").alias("key_text"),
         *CLICK_FIELDS, F.when(~F.col("__null"), record_json(value_struct)).alias("value_json"),
     )
-    return out.withColumn("line", consumer_line(F.col("topic"), F.col("partition"), F.col("log_offset"),
-                                                F.col("key_text"), F.col("value_json")))
+    out = out.withColumn("line", consumer_line(F.col("topic"), F.col("partition"), F.col("log_offset"),
+                                               F.col("key_text"), F.col("value_json")))
+    return written(out, "click_log_consume", lambda df, folder: write_lines(df, f"{folder}/lines"))
 
 
 def click_log_publish(spark: SparkSession, data_dir: str, topic: str = "web.clicks.v2",
@@ -269,14 +283,10 @@ def dedupe_redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_log(spark, data_dir, CLICKS[0])
     out = log.groupBy("topic", "partition", "offset", "timestamp", "key", "value").agg(
         F.count(F.lit(1)).alias("copies"))
-    return out.select("topic", "partition", F.col("offset").alias("log_offset"), "timestamp", "key", "value",
-                      "copies")
-
-
-def write_deduplicated(spark: SparkSession, data_dir: str, folder: str) -> None:
-    """Write the deduplicated click log in the envelope layout."""
-    d = dedupe_redelivered_records(spark, data_dir).withColumnRenamed("log_offset", "offset")
-    write_topic(d, folder)
+    out = out.select("topic", "partition", F.col("offset").alias("log_offset"), "timestamp", "key", "value",
+                     "copies")
+    return written(out, "dedupe_redelivered_records", lambda df, folder: write_topic(
+        df.withColumnRenamed("log_offset", "offset"), f"{folder}/{CLICKS[1]}"))
 
 
 def log_layout(spark: SparkSession, data_dir: str, num_partitions: int = 2,

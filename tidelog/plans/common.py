@@ -56,3 +56,11 @@ def publish(records: DataFrame, job: str, topic: str, num_partitions: int, order
     placed = placed.checkpoint()
     write_topic(placed, folder, compression=compression)
     return placed
+
+
+def written(df: DataFrame, job: str, write) -> DataFrame:
+    """Checkpoint ``df``, hand it to ``write(df, folder)`` with a new run
+    folder, and return it: the output and the written copy are the same rows."""
+    df = df.checkpoint()
+    write(df, run_dir(df.sparkSession, job))
+    return df

@@ -10,11 +10,28 @@ from pyspark.sql import functions as F
 from tidelog.functions import primitives as P
 from tidelog.operators.ingest import QUARANTINE_COLUMNS, wire_quarantine
 from tidelog.operators.profile import log_profile as profile
-from tidelog.plans.common import AMOUNTS, CLICKS, ORDERS, RETAILERS, TEXTS, decoded
+from tidelog.plans.common import AMOUNTS, CLICKS, ORDERS, RETAILERS, TEXTS, decoded, written
 from tidelog.sources.logs import read_log
 
 ALL_LOGS = (CLICKS, ORDERS, RETAILERS, AMOUNTS, TEXTS)
 
+# Distinct records of the click and order logs together.
+SUBSCRIBED_RECORDS_SQL = """
+SELECT DISTINCT topic, "partition", "offset" AS log_offset, "timestamp", key, value
+FROM (SELECT * FROM click_log UNION ALL SELECT * FROM order_log)
+"""
+
+# Per topic partition of the five logs: record count, ranges and null counts.
+PARTITION_PROFILE_SQL = """
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS min_time, max("timestamp") AS max_time,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys, count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM (SELECT DISTINCT * FROM (
+        SELECT * FROM click_log UNION ALL SELECT * FROM order_log UNION ALL SELECT * FROM retailer_log
+        UNION ALL SELECT * FROM amount_log UNION ALL SELECT * FROM text_log))
+GROUP BY topic, "partition"
+"""
+
 
 def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click and order topics subscribed together, every record once."""
@@ -51,4 +68,6 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     parts.append(_bad_values(read_log(spark, data_dir, TEXTS[0]), "utf8"))
     for wire in (CLICKS, ORDERS, RETAILERS):
         parts.append(wire_quarantine(decoded(spark, data_dir, wire)))
-    return reduce(DataFrame.unionByName, parts).select(*QUARANTINE_COLUMNS).distinct()
+    out = reduce(DataFrame.unionByName, parts).select(*QUARANTINE_COLUMNS).distinct()
+    return written(out, "quarantine_bad_records",
+                   lambda df, folder: df.write.mode("overwrite").partitionBy("topic").parquet(f"{folder}/quarantine"))

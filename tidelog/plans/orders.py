@@ -26,6 +26,22 @@ GROUP BY product, window(rowtime, '20 seconds')
 """
 
 
+# Each send with its first (lowest-offset) record in the order log, if any.
+SEND_DELIVERIES_SQL = """
+SELECT s.send_id, s.order_id, s.client_id, f.k IS NOT NULL AS delivered, f."partition",
+       f."offset" AS log_offset,
+       CASE WHEN f.k IS NOT NULL THEN
+         sign(epoch_us(f."timestamp") - epoch_us(s.send_time))
+         * (abs(epoch_us(f."timestamp") - epoch_us(s.send_time)) // 1000) END AS elapsed_ms
+FROM order_sends s
+LEFT JOIN (SELECT decode(key) AS k, "partition", "offset", "timestamp"
+           FROM (SELECT *, row_number() OVER (PARTITION BY decode(key) ORDER BY "offset", "partition") AS rn
+                 FROM order_log WHERE key IS NOT NULL)
+           WHERE rn = 1) f
+ON s.order_id = f.k
+"""
+
+
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded_records(spark, data_dir, ORDERS, ORDER_FIELDS)
 

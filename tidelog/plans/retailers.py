@@ -15,11 +15,20 @@ from tidelog.functions.avro import encode_wire
 from tidelog.functions.text import record_json
 from tidelog.operators.ingest import decoded_ok, wire_quarantine
 from tidelog.operators.tables import latest_by_key, table_changes
-from tidelog.plans.common import RETAILERS, decoded, publish, registry
+from tidelog.operators.publish import write_topic
+from tidelog.plans.common import RETAILERS, decoded, publish, registry, written
 from tidelog.sources.logs import read_log
 from tidelog.operators.ordered import offset_block
 from tidelog.sources.registry import latest_schema
 
+# Log compaction: each non-null key's highest-offset record, tombstones kept.
+COMPACTED_RETAILERS_SQL = """
+SELECT key, topic, "partition", "offset" AS log_offset, "timestamp", value
+FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) AS rn
+      FROM retailer_log WHERE key IS NOT NULL)
+WHERE rn = 1
+"""
+
 RETAILER_FIELDS = {"retailer_id": "retailerId", "name": "name", "retail_price": "retailPrice",
                    "location": "location"}
 
@@ -141,4 +150,6 @@ def compact_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     value (tombstones and undecodable values included)."""
     log = read_log(spark, data_dir, RETAILERS[0])
     kept = latest_by_key(log, ["key"], keep_tombstones=True)
-    return kept.select("key", "topic", "partition", F.col("offset").alias("log_offset"), "timestamp", "value")
+    out = kept.select("key", "topic", "partition", F.col("offset").alias("log_offset"), "timestamp", "value")
+    return written(out, "compact_changelog", lambda df, folder: write_topic(
+        df.withColumnRenamed("log_offset", "offset"), f"{folder}/{RETAILERS[1]}"))

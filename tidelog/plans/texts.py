@@ -11,8 +11,15 @@ from tidelog.operators.ordered import offset_block
 from tidelog.operators.publish import write_lines
 from tidelog.plans.common import TEXTS, publish
 from tidelog.session import run_dir
+from tidelog.plans.sql_fragments import be_int32
 from tidelog.sources.logs import read_log
 
+# Each text record labelled 'Message_' and its big-endian int key.
+MESSAGE_LABELS_SQL = f"""
+SELECT topic, "partition", log_offset, key_int, 'Message_' || CAST(key_int AS VARCHAR) AS label
+FROM (SELECT DISTINCT topic, "partition", "offset" AS log_offset, {be_int32("key")} AS key_int FROM text_log)
+"""
+
 
 def text_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct text records with key_int and value_text decoded."""

@@ -33,6 +33,11 @@ from tidelog.streaming.sinks import batch_writer, committed_batches, latest_per_
 
 ship_by_value(__name__)
 
+# Every amount record once, as the stream delivers it by its end.
+AMOUNT_RECORDS_SQL = """
+SELECT DISTINCT topic, "partition", "offset" AS log_offset, "timestamp", key, value FROM amount_log
+"""
+
 LIVE = {"processingTime": "10 seconds"}
 AVAILABLE_NOW = {"availableNow": True}
 POSITION = ["topic", "partition", "offset"]
