@@ -79,7 +79,8 @@ FROM (SELECT DISTINCT * FROM amount_log
 REENCODED_AMOUNTS_SQL = f"""
 SELECT topic, "partition", log_offset, encode(decode(key)) AS key, v AS value, hex(v) AS value_hex
 FROM (SELECT DISTINCT topic, "partition", "offset" AS log_offset, key,
-             CASE WHEN value IS NOT NULL THEN unhex(lpad(hex({_V}), 8, '0')) END AS v
+             CASE WHEN value IS NOT NULL THEN
+               unhex(lpad(hex(({_V}::BIGINT + 4294967296) % 4294967296), 8, '0')) END AS v
       FROM amount_log WHERE value IS NULL OR octet_length(value) = 4)
 """
 
