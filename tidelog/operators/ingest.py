@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions import primitives as P
 from tidelog.functions.avro import decode_wire
-from tidelog.sources.registry import latest_schema, subject_schemas
+from tidelog.sources.registry import subject_versions
 
 QUARANTINE_COLUMNS = ["topic", "partition", "log_offset", "part", "reason"]
 
@@ -22,13 +22,27 @@ def subject_of(topic: str) -> str:
     return f"{topic}-value"
 
 
+def spread_for_python(log: DataFrame) -> DataFrame:
+    """Give a Python stage all cores when the scan would not.
+
+    A large log yields many more input splits than cores, and is left alone.
+    A small or unsplittable one (a single Parquet row group) would run its
+    Python decoding in one task; only then are its rows dealt round-robin to
+    as many partitions as the cluster has cores.
+    """
+    if log.isStreaming:
+        return log
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() >= cores:
+        return log
+    return log.repartition(cores)
+
+
 def decode_topic(log: DataFrame, registry: DataFrame, topic: str, out: str = "rec") -> DataFrame:
     """Adds ``out``: the value decoded under the schema its header names,
     resolved to the subject's latest schema (see ``functions.avro``)."""
-    subject = subject_of(topic)
-    writers = subject_schemas(registry, subject)
-    _, reader = latest_schema(registry, subject)
-    return log.withColumn(out, decode_wire(F.col("value"), writers, reader))
+    writers, reader = subject_versions(registry, subject_of(topic))
+    return spread_for_python(log).withColumn(out, decode_wire(F.col("value"), writers, reader))
 
 
 def decoded_ok(rec: str = "rec") -> F.Column:

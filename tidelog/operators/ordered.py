@@ -27,12 +27,17 @@ TIME_BLOCK_MICROS = 60_000_000
 _BLK = "__block"
 
 
+# Blocks are never null (a null ordering value falls in block -1), so joins
+# on them infer no extra filters and both sides of the self-join keep one
+# identical input plan that Spark computes once and reuses.
+
+
 def offset_block(offset: str = "offset", width: int = OFFSET_BLOCK) -> Column:
-    return F.floor(F.col(offset) / F.lit(width))
+    return F.coalesce(F.floor(F.col(offset) / F.lit(width)), F.lit(-1))
 
 
 def time_block(ts: str = "timestamp", width_micros: int = TIME_BLOCK_MICROS) -> Column:
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(width_micros))
+    return F.coalesce(F.floor(F.unix_micros(F.col(ts)) / F.lit(width_micros)), F.lit(-1))
 
 
 def _cols(xs: Sequence[str | Column]) -> list[Column]:

@@ -29,6 +29,13 @@ def _fetch(registry: DataFrame, subject: str):
     return rows
 
 
+def subject_versions(registry: DataFrame, subject: str) -> tuple[dict[int, str], str]:
+    """({schema id: schema JSON} of every version, latest schema JSON), in one fetch."""
+    rows = _fetch(registry, subject)
+    latest = max(rows, key=lambda r: r.version)
+    return {int(r.schema_id): r.schema for r in rows}, latest.schema
+
+
 def subject_schemas(registry: DataFrame, subject: str) -> dict[int, str]:
     """{schema id: schema JSON} for every version registered under ``subject``."""
     return {int(r.schema_id): r.schema for r in _fetch(registry, subject)}
