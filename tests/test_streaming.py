@@ -2,6 +2,7 @@
 the batch result; a new application id replays from the start."""
 
 import os
+import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -53,14 +54,14 @@ def test_click_count_resume_and_replay(spark, scratch):
     (first, second), prefix = split_log(odd_dir(), "click_log", f"{scratch}/in")
     pq.write_table(pq.read_table(f"{odd_dir()}/schema_registry.parquet"), f"{scratch}/in/schema_registry.parquet")
     pq.write_table(first, f"{prefix}-0.parquet")
-    app = "resume-test"
+    app = f"resume-{uuid.uuid4().hex}"
     partial = rows(jobs.run_click_count(spark, f"{scratch}/in", app))
     pq.write_table(second, f"{prefix}-1.parquet")
     resumed = rows(jobs.run_click_count(spark, f"{scratch}/in", app))
     batch = rows(clicks.click_count_by_agent(spark, odd_dir()))
     assert resumed == batch
     assert sum(c for _, c in partial) < sum(c for _, c in batch)
-    replayed = rows(jobs.run_click_count(spark, f"{scratch}/in", "another-id"))
+    replayed = rows(jobs.run_click_count(spark, f"{scratch}/in", f"replay-{uuid.uuid4().hex}"))
     assert replayed == batch
 
 

@@ -20,16 +20,18 @@ def count_by(df: DataFrame, group_cols: list[str], out: str = "count") -> DataFr
     return df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(out))
 
 
-def count_changelog(df: DataFrame, key_cols: list[str], out: str = "count") -> DataFrame:
+def count_changelog(df: DataFrame, key_cols: list[str], out: str = "count", distinct: bool = False) -> DataFrame:
     """One row per record with its key's running count in (offset, partition)
-    order. A key's records sit in one partition, so this is log order."""
-    return running_count(df, key_cols, ["offset", "partition"], offset_block("offset"), out)
+    order. A key's records sit in one partition, so this is log order. With
+    ``distinct``, copies of a record are removed in the same shuffle."""
+    return running_count(df, key_cols, ["offset", "partition"], offset_block("offset"), out, distinct)
 
 
 def windowed_count_changelog(
-    df: DataFrame, key_cols: list[str], size: str, slide: str | None = None, out: str = "count"
+    df: DataFrame, key_cols: list[str], size: str, slide: str | None = None, out: str = "count",
+    distinct: bool = False,
 ) -> DataFrame:
     """One row per (record, window) with the running count of the key in that
     window; a 10 s window advancing by 2 s gives five rows per record."""
     windows = assign_windows(df, size, slide)
-    return count_changelog(windows, [*key_cols, "window_start"], out)
+    return count_changelog(windows, [*key_cols, "window_start"], out, distinct)

@@ -44,16 +44,29 @@ def _cols(xs: Sequence[str | Column]) -> list[Column]:
     return [F.col(x) if isinstance(x, str) else x for x in xs]
 
 
+def _blocked(df: DataFrame, keys: Sequence[str], block: Column, distinct: bool) -> DataFrame:
+    """Adds the block column. With ``distinct``, copies of rows are removed
+    after one shuffle by (keys, block): that shuffle already groups equal rows
+    together and is also the one the per-block work needs, so deduplication
+    costs no extra exchange."""
+    b = df.withColumn(_BLK, block)
+    if distinct:
+        b = b.repartition(*keys, _BLK).distinct()
+    return b
+
+
 def running_count(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
     block: Column,
     out: str,
+    distinct: bool = False,
 ) -> DataFrame:
     """Adds ``out``: the 1-based position of each row among its key's rows in
-    ``order`` (1, 2, 3 ... without gaps). Keys must not be null."""
-    b = df.withColumn(_BLK, block)
+    ``order`` (1, 2, 3 ... without gaps). Keys must not be null. With
+    ``distinct``, equal rows count once."""
+    b = _blocked(df, keys, block, distinct)
     per_block = b.groupBy(*keys, _BLK).agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
     base = per_block.select(*keys, _BLK, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__base"))
@@ -73,10 +86,12 @@ def previous_values(
     block: Column,
     cols: Sequence[str],
     prefix: str = "prev_",
+    distinct: bool = False,
 ) -> DataFrame:
     """Adds ``<prefix><c>`` for each of ``cols``: the value in the key's
-    previous row in ``order``, null for its first row. Keys must not be null."""
-    b = df.withColumn(_BLK, block)
+    previous row in ``order``, null for its first row. Keys must not be null.
+    With ``distinct``, equal rows appear once."""
+    b = _blocked(df, keys, block, distinct)
     within = Window.partitionBy(*keys, _BLK).orderBy(*_cols(order))
     lagged = b.select(
         "*",
@@ -103,10 +118,12 @@ def prior_max(
     block: Column,
     col: str,
     out: str,
+    distinct: bool = False,
 ) -> DataFrame:
     """Adds ``out``: the largest ``col`` among the key's strictly earlier rows
-    in ``order``; null for the first row."""
-    b = df.withColumn(_BLK, block)
+    in ``order``; null for the first row. With ``distinct``, equal rows
+    appear once."""
+    b = _blocked(df, keys, block, distinct)
     within = Window.partitionBy(*keys, _BLK).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
     inner = b.withColumn("__in", F.max(col).over(within))
     per_block = b.groupBy(*keys, _BLK).agg(F.max(col).alias("__bm"))

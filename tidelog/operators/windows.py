@@ -50,22 +50,41 @@ def windowed_count(
     )
 
 
+def with_stream_time(
+    records: DataFrame,
+    partition_cols: tuple[str, ...] = ("topic", "partition"),
+    time_col: str = "timestamp",
+    out: str = "stream_time",
+    distinct: bool = False,
+) -> DataFrame:
+    """Adds ``out``: taking each log partition in offset order, the largest
+    record time among the partition's earlier records (null for the first).
+    This is the time a stream processor has seen when the record arrives."""
+    return prior_max(records, list(partition_cols), ["offset"], offset_block("offset"), time_col, out, distinct)
+
+
+def late_flag(retention: str, stream_time: str = "stream_time") -> Column:
+    """True when a (record, window) row's ``window_end`` lies more than
+    ``retention`` before the record's stream time: too late to update it."""
+    cutoff = F.col(stream_time) - F.expr(f"INTERVAL {retention}")
+    return F.coalesce(F.col("window_end") < cutoff, F.lit(False))
+
+
 def with_retention(
-    df: DataFrame,
+    records: DataFrame,
+    size: str,
+    slide: str | None,
     retention: str,
     partition_cols: tuple[str, ...] = ("topic", "partition"),
     time_col: str = "timestamp",
+    distinct: bool = False,
 ) -> DataFrame:
-    """Flags windowed rows that arrive too late to update their window.
+    """One row per (record, window) with ``late``: whether the window closed
+    more than ``retention`` before the record's stream time. A record that is
+    not late updates its window however late it arrives.
 
-    Taking each log partition in offset order, the stream time is the largest
-    record time among the earlier records of that partition. A row is late
-    (``late`` = true) when its ``window_end`` lies more than ``retention``
-    before that stream time; otherwise it still updates its window, however
-    late it is. ``df`` holds one row per (record, window).
+    The stream time is computed per record before windows are assigned, so
+    no windowed row is ever joined back.
     """
-    records = df.select(*partition_cols, "offset", time_col).distinct()
-    seen = prior_max(records, list(partition_cols), ["offset"], offset_block("offset"), time_col, "__stream_time")
-    joined = df.join(seen.select(*partition_cols, "offset", "__stream_time"), [*partition_cols, "offset"])
-    cutoff = F.col("__stream_time") - F.expr(f"INTERVAL {retention}")
-    return joined.withColumn("late", F.coalesce(F.col("window_end") < cutoff, F.lit(False))).drop("__stream_time")
+    timed = with_stream_time(records, partition_cols, time_col, distinct=distinct)
+    return assign_windows(timed, size, slide, time_col).withColumn("late", late_flag(retention)).drop("stream_time")

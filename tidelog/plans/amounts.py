@@ -13,7 +13,7 @@ from tidelog.operators.counts import count_by
 from tidelog.operators.ingest import int_value_ok, int_value_quarantine
 from tidelog.operators.ordered import offset_block
 from tidelog.operators.tables import latest_by_key
-from tidelog.operators.windows import assign_windows, with_retention
+from tidelog.operators.windows import with_retention
 from tidelog.operators.publish import write_lines
 from tidelog.plans.common import AMOUNTS, publish, written
 from tidelog.plans.sql_fragments import be_int32, plus_one_int32
@@ -207,9 +207,9 @@ def print_sink(spark: SparkSession, data_dir: str, label: str = "amounts") -> Da
 def _late_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = (
         _log(spark, data_dir).filter(F.col("key").isNotNull() & (P.byte_length("value") == 4))
-        .select("topic", "partition", "offset", "timestamp", "key").distinct()
+        .select("topic", "partition", "offset", "timestamp", "key")
     )
-    return with_retention(assign_windows(counted, LATE_WINDOW), RETENTION)
+    return with_retention(counted, LATE_WINDOW, None, RETENTION, distinct=True)
 
 
 def late_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,15 +49,14 @@ FROM (SELECT "partition", "offset", (epoch_us("timestamp") // 2000000 - i) * 2 A
 ship_by_value(__name__)
 
 
-def counted_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct click records with a key and a decodable value: position,
-    record time and key bytes only, so the shuffles stay narrow."""
+def counted_clicks(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+    """Click records with a key and a decodable value: position, record time
+    and key bytes only, so the shuffles stay narrow. Copies are removed unless
+    ``distinct`` is false, for callers that remove them in their own shuffle."""
     d = decoded(spark, data_dir, CLICKS)
-    return (
-        d.filter(decoded_ok() & F.col("key").isNotNull())
-        .select("topic", "partition", "offset", "timestamp", "key")
-        .distinct()
-    )
+    counted = d.filter(decoded_ok() & F.col("key").isNotNull()).select(
+        "topic", "partition", "offset", "timestamp", "key")
+    return counted.distinct() if distinct else counted
 
 
 def _agent(col: str = "key") -> F.Column:
@@ -90,7 +89,7 @@ def click_count_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_key_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's running click count after every counted record."""
-    log = count_changelog(counted_clicks(spark, data_dir), ["key"], "clicks")
+    log = count_changelog(counted_clicks(spark, data_dir, distinct=False), ["key"], "clicks", distinct=True)
     return log.select(_agent(), "partition", F.col("offset").alias("log_offset"), "clicks")
 
 
@@ -102,7 +101,8 @@ def hopping_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hopping_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One update per counted record and window: that window's running count."""
-    log = windowed_count_changelog(counted_clicks(spark, data_dir), ["key"], HOP_SIZE, HOP_SLIDE, "clicks")
+    log = windowed_count_changelog(counted_clicks(spark, data_dir, distinct=False), ["key"], HOP_SIZE, HOP_SLIDE,
+                                   "clicks", distinct=True)
     return log.select(_agent(), "window_start", "partition", F.col("offset").alias("log_offset"), "clicks")
 
 
@@ -267,8 +267,8 @@ def counts_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def hopping_with_retention(spark: SparkSession, data_dir: str, retention: str = RETENTION) -> DataFrame:
     """(record, window) rows of the hopping count, flagged ``late`` when the
     window closed more than ``retention`` before the partition's stream time."""
-    w = assign_windows(counted_clicks(spark, data_dir), HOP_SIZE, HOP_SLIDE)
-    return with_retention(w, retention)
+    return with_retention(counted_clicks(spark, data_dir, distinct=False), HOP_SIZE, HOP_SLIDE, retention,
+                          distinct=True)
 
 
 def click_hopping_count_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
