@@ -304,7 +304,11 @@ def decode_wire(value: Column | str, writers: dict[int, str], reader: str) -> Co
     def run(v: pa.Array) -> pa.Array:
         return decoder.decode_arrow(v)
 
-    udf = F.arrow_udf(run, decoder.output_type())
+    # Marked nondeterministic only so that the optimizer keeps filters on the
+    # decoded fields above it instead of moving the decoding below a
+    # repartition meant to spread it (see ``operators.ingest``); the decoding
+    # itself is a pure function of the bytes.
+    udf = F.arrow_udf(run, decoder.output_type()).asNondeterministic()
     return udf(F.col(value) if isinstance(value, str) else value)
 
 

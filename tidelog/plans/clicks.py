@@ -53,8 +53,8 @@ def counted_clicks(spark: SparkSession, data_dir: str, distinct: bool = True) ->
     """Click records with a key and a decodable value: position, record time
     and key bytes only, so the shuffles stay narrow. Copies are removed unless
     ``distinct`` is false, for callers that remove them in their own shuffle."""
-    d = decoded(spark, data_dir, CLICKS)
-    counted = d.filter(decoded_ok() & F.col("key").isNotNull()).select(
+    d = decoded(spark, data_dir, CLICKS, F.col("key").isNotNull() & F.col("value").isNotNull())
+    counted = d.filter(decoded_ok()).select(
         "topic", "partition", "offset", "timestamp", "key")
     return counted.distinct() if distinct else counted
 
@@ -72,7 +72,7 @@ def avro_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click records whose value fails to decode, with the reason."""
-    return wire_quarantine(decoded(spark, data_dir, CLICKS))
+    return wire_quarantine(decoded(spark, data_dir, CLICKS, F.col("value").isNotNull()))
 
 
 def field_access(spark: SparkSession, data_dir: str) -> DataFrame:

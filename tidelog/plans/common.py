@@ -23,17 +23,24 @@ def registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, REGISTRY)
 
 
-def decoded(spark: SparkSession, data_dir: str, log: tuple[str, str]) -> DataFrame:
-    """The log with ``rec``: its values decoded under the topic's schemas."""
+def decoded(spark: SparkSession, data_dir: str, log: tuple[str, str], where: Column | None = None) -> DataFrame:
+    """The log with ``rec``: its values decoded under the topic's schemas.
+
+    ``where`` filters records before decoding, so they are never decoded and
+    the filter reaches the Parquet scan.
+    """
     table, topic = log
-    return decode_topic(read_log(spark, data_dir, table), registry(spark, data_dir), topic)
+    records = read_log(spark, data_dir, table)
+    if where is not None:
+        records = records.filter(where)
+    return decode_topic(records, registry(spark, data_dir), topic)
 
 
 def decoded_records(spark: SparkSession, data_dir: str, log: tuple[str, str], fields: dict[str, str],
                     keep_null_values: bool = False, extra: list[Column] | None = None) -> DataFrame:
     """Distinct records whose value decodes (and null values when asked), with
     the envelope and the chosen fields ``{output name: record field}``."""
-    d = decoded(spark, data_dir, log)
+    d = decoded(spark, data_dir, log, None if keep_null_values else F.col("value").isNotNull())
     ok = decoded_ok()
     if keep_null_values:
         ok = ok | F.col("value").isNull()

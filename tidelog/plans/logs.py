@@ -67,7 +67,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     parts.append(_bad_values(read_log(spark, data_dir, AMOUNTS[0]), "int"))
     parts.append(_bad_values(read_log(spark, data_dir, TEXTS[0]), "utf8"))
     for wire in (CLICKS, ORDERS, RETAILERS):
-        parts.append(wire_quarantine(decoded(spark, data_dir, wire)))
+        parts.append(wire_quarantine(decoded(spark, data_dir, wire, F.col("value").isNotNull())))
     out = reduce(DataFrame.unionByName, parts).select(*QUARANTINE_COLUMNS).distinct()
     return written(out, "quarantine_bad_records",
                    lambda df, folder: df.write.mode("overwrite").partitionBy("topic").parquet(f"{folder}/quarantine"))

@@ -55,7 +55,7 @@ def order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order records whose value fails to decode, with the reason."""
-    return wire_quarantine(decoded(spark, data_dir, ORDERS))
+    return wire_quarantine(decoded(spark, data_dir, ORDERS, F.col("value").isNotNull()))
 
 
 def _view_rows(spark: SparkSession, data_dir: str) -> DataFrame:

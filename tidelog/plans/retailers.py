@@ -57,7 +57,7 @@ def retailer_ingest_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retailer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retailer records whose value fails to decode, with the reason."""
-    return wire_quarantine(decoded(spark, data_dir, RETAILERS))
+    return wire_quarantine(decoded(spark, data_dir, RETAILERS, F.col("value").isNotNull()))
 
 
 def live_retailers(spark: SparkSession, data_dir: str) -> DataFrame:
