@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -304,14 +304,29 @@ def decode_wire(value: Column | str, writers: dict[int, str], reader: str) -> Co
     def run(v: pa.Array) -> pa.Array:
         return decoder.decode_arrow(v)
 
-    # Marked nondeterministic only so that the optimizer keeps filters on the
-    # decoded fields above it instead of moving the decoding below a
-    # repartition meant to spread it (see ``operators.ingest``); the decoding
-    # itself is a pure function of the bytes.
-    udf = F.arrow_udf(run, decoder.output_type()).asNondeterministic()
+    udf = F.arrow_udf(run, decoder.output_type())
     return udf(F.col(value) if isinstance(value, str) else value)
 
 
+def with_decoded_wire(df: DataFrame, writers: dict[int, str], reader: str, value: str = "value",
+                      out: str = "rec") -> DataFrame:
+    """``df`` with ``out`` added: ``value`` decoded as by :func:`decode_wire`.
+
+    This form runs as one Arrow map over whole batches: the other columns pass
+    through as Arrow buffers, and filters on the decoded fields stay above
+    the decoding instead of being moved below a preceding repartition.
+    """
+    decoder = WireDecoder(writers, reader)
+    schema = T.StructType([*df.schema.fields, T.StructField(out, decoder.output_type(), True)])
+
+    def run(batches):
+        for batch in batches:
+            rec = decoder.decode_arrow(batch.column(value))
+            yield pa.RecordBatch.from_arrays([*batch.columns, rec], names=[*batch.schema.names, out])
+
+    return df.mapInArrow(run, schema)
+
+
 # ---------------------------------------------------------------- encoding
 
 

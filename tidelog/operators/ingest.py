@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions import primitives as P
-from tidelog.functions.avro import decode_wire
+from tidelog.functions.avro import with_decoded_wire
 from tidelog.sources.registry import subject_versions
 
 QUARANTINE_COLUMNS = ["topic", "partition", "log_offset", "part", "reason"]
@@ -42,7 +42,7 @@ def decode_topic(log: DataFrame, registry: DataFrame, topic: str, out: str = "re
     """Adds ``out``: the value decoded under the schema its header names,
     resolved to the subject's latest schema (see ``functions.avro``)."""
     writers, reader = subject_versions(registry, subject_of(topic))
-    return spread_for_python(log).withColumn(out, decode_wire(F.col("value"), writers, reader))
+    return with_decoded_wire(spread_for_python(log), writers, reader, "value", out)
 
 
 def decoded_ok(rec: str = "rec") -> F.Column:
