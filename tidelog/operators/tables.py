@@ -52,17 +52,20 @@ def table_changes(
     key: str,
     cols: Sequence[str],
     value_present: str,
+    distinct: bool = False,
 ) -> DataFrame:
     """The table's change stream: one row per record, in offset order.
 
     Adds ``op`` ('upsert' when ``value_present`` is true, else 'delete') and,
     for each of ``cols``, ``old_<c>``: the value of the key's previous record
     when that record was an upsert. Applying the rows in offset order gives
-    back the live table.
+    back the live table. With ``distinct``, copies of a record are removed
+    in the same shuffle that orders the key's records.
     """
     with_op = records.withColumn("op", F.when(F.col(value_present), F.lit("upsert")).otherwise(F.lit("delete")))
     prev = previous_values(
-        with_op, [key], ["offset", "partition"], offset_block("offset"), [*cols, "op"], prefix="__prev_"
+        with_op, [key], ["offset", "partition"], offset_block("offset"), [*cols, "op"], prefix="__prev_",
+        distinct=distinct,
     )
     for c in cols:
         prev = prev.withColumn(f"old_{c}", F.when(F.col("__prev_op") == "upsert", F.col(f"__prev_{c}")))

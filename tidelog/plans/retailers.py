@@ -33,19 +33,22 @@ RETAILER_FIELDS = {"retailer_id": "retailerId", "name": "name", "retail_price":
                    "location": "location"}
 
 
-def _records(spark: SparkSession, data_dir: str, keep_null_values: bool = True) -> DataFrame:
-    """Distinct retailer records whose value decodes (or is null), with the
-    key read as a big-endian int and the resolved fields."""
-    d = decoded(spark, data_dir, RETAILERS)
+def _records(spark: SparkSession, data_dir: str, keep_null_values: bool = True,
+             distinct: bool = True) -> DataFrame:
+    """Retailer records whose value decodes (or is null), with the key read
+    as a big-endian int and the resolved fields; copies removed unless
+    ``distinct`` is false (latest-wins tables are unchanged by copies)."""
+    d = decoded(spark, data_dir, RETAILERS, None if keep_null_values else F.col("value").isNotNull())
     ok = decoded_ok()
     if keep_null_values:
         ok = ok | F.col("value").isNull()
-    return d.filter(ok).select(
+    out = d.filter(ok).select(
         "topic", "partition", "offset", "timestamp", "key",
         P.decode_int32("key").alias("key_id"), F.col("rec.schema_id").alias("schema_id"),
         F.col("value").isNull().alias("tombstone"),
         *[F.col(f"rec.{src}").alias(name) for name, src in RETAILER_FIELDS.items()],
-    ).distinct()
+    )
+    return out.distinct() if distinct else out
 
 
 def retailer_ingest_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +71,7 @@ def live_retailers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_with_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = _records(spark, data_dir).filter(F.col("key_id").isNotNull()).drop("key", "topic", "schema_id")
+    recs = _records(spark, data_dir, distinct=False).filter(F.col("key_id").isNotNull()).drop("key", "topic", "schema_id")
     return latest_by_key(recs, ["key_id"], keep_tombstones=True)
 
 
@@ -138,9 +141,9 @@ def record_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_to_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table's changes: one upsert or delete per record, with the old name."""
-    recs = _records(spark, data_dir).filter(F.col("key_id").isNotNull())
+    recs = _records(spark, data_dir, distinct=False).filter(F.col("key_id").isNotNull())
     recs = recs.withColumn("__present", ~F.col("tombstone"))
-    changes = table_changes(recs, "key_id", ["name"], "__present")
+    changes = table_changes(recs, "key_id", ["name"], "__present", distinct=True)
     return changes.select(F.col("key_id").alias("retailer_id"), "partition", F.col("offset").alias("log_offset"),
                           "timestamp", "op", "name", "location", "old_name")
 
