@@ -131,3 +131,28 @@ def test_delivery_report(spark, scratch):
     from tidelog.plans import orders
     got = rows(orders.delivery_report(spark, scratch))
     assert got == [(1, "o1", "c", True, 0, 3, 2000), (2, "o2", "c", True, 1, 0, -500), (3, "O1", "c", False, None, None, None)]
+
+
+def test_appending_continues_each_partitions_offsets(spark, scratch):
+    from tidelog.operators.ordered import offset_block
+    from tidelog.operators.publish import next_offsets, place_records, read_topic, write_topic
+
+    def batch(start):
+        rows_ = [(i, at(i), f"k{i % 3}".encode(), b"v") for i in range(start, start + 9)]
+        return spark.createDataFrame(rows_, "source_offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY")
+
+    folder = f"{scratch}/topic"
+    for start in (0, 9):
+        placed = place_records(batch(start), "t", 2, ["source_offset"], offset_block("source_offset"),
+                               [F.col("source_offset")], existing=next_offsets(spark, folder)).checkpoint()
+        write_topic(placed, folder)
+    got = read_topic(spark, folder).collect()
+    assert len(got) == 18
+    assert len({(r.partition, r.offset) for r in got}) == 18
+    for p in {r.partition for r in got}:
+        offsets = sorted(r.offset for r in got if r.partition == p)
+        assert offsets == list(range(len(offsets)))
+    by_key = {}
+    for r in got:
+        by_key.setdefault(bytes(r.key), set()).add(r.partition)
+    assert all(len(parts) == 1 for parts in by_key.values())

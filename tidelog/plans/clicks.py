@@ -127,7 +127,8 @@ def publish_counts(updates: DataFrame, folder: str, topic: str, num_partitions:
         F.current_timestamp().alias("timestamp"),
         *order,
     )
-    placed = place_records(records, topic, num_partitions, order, offset_block(order[0]), [F.col(order[0])])
+    placed = place_records(records, topic, num_partitions, order, offset_block(order[0]),
+                           [F.col(order[0])]).checkpoint()
     write_topic(placed, f"{folder}/{topic}")
     return placed
 
