@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.conftest import data_root
-from tests.logs import at, click_value, rows, write_log
+from tests.logs import at, click_value, rows, secs, write_log
 from tidelog.functions import primitives as P
 from tidelog.plans import amounts, clicks, orders
 from tidelog.streaming import jobs
@@ -116,3 +116,33 @@ def test_count_changelog_stream_emits_one_update_per_record(spark, scratch):
     q.awaitTermination()
     got = sorted((bytes(r.key), r.offset, r.clicks) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [(b"Firefox", 0, 1), (b"Firefox", 1, 2), (b"Firefox", 3, 3), (b"Safari", 2, 1)]
+
+
+def test_watermarked_window_counts_update_late_windows_for_a_day(spark, scratch):
+    folder = f"{scratch}/in"
+    batches = [[0], [100], [5], [172800], [172801], [6, 172790]]
+    offset = 0
+    for i, times in enumerate(batches):
+        rows_ = []
+        for t in times:
+            rows_.append(("shop.amounts", 0, offset, at(t), b"k", b"\x00\x00\x00\x01"))
+            offset += 1
+        write_log(folder, "amount_log", rows_, name=f"amount_log-{i}")
+    out = f"{scratch}/out"
+    jobs.windowed_counts(spark, folder, "amount_log", out, f"{scratch}/cp", "20 seconds",
+                         trigger=AVAILABLE_NOW, max_files=1)
+    emitted = jobs.committed_batches(spark, out).collect()
+    by_batch = {}
+    for r in emitted:
+        by_batch.setdefault(r.batch, set()).add((int(secs(r.window_start)), r.records))
+    assert [by_batch.get(b, set()) for b in range(6)] == [
+        {(0, 1)}, {(100, 1)}, {(0, 2)}, {(172800, 1)}, {(172800, 2)}, {(172780, 1)}]
+
+
+def test_streaming_hopping_count_ends_at_batch_table(spark, scratch):
+    reg = spark.read.parquet(f"{odd_dir()}/schema_registry.parquet")
+    out = f"{scratch}/out"
+    jobs.hopping_click_counts(spark, odd_dir(), reg, out, f"{scratch}/cp", AVAILABLE_NOW)
+    table = jobs.latest_per_key(jobs.committed_batches(spark, out), ["key", "window_start"])
+    got = rows(table.select(P.decode_utf8("key").alias("agent"), "window_start", "window_end", "records"))
+    assert got == rows(clicks.hopping_count(spark, odd_dir()))

@@ -158,6 +158,46 @@ def materialize_orders_per_product(spark: SparkSession, source_dir: str, registr
     return _finish(q, trigger)
 
 
+def windowed_counts(spark: SparkSession, source_dir: str, table: str, folder: str, checkpoint: str,
+                    size: str, slide: str | None = None, lateness: str = "1 day", counted: DataFrame | None = None,
+                    trigger: dict = LIVE, max_files: int | None = None) -> StreamingQuery:
+    """Records per key and window of record time, updated as records arrive.
+
+    Late records still update their window while the window is within
+    ``lateness`` of the largest record time seen in earlier batches (the
+    watermark); records for windows that closed before it are dropped and
+    their window state is released. Each commit writes the windows whose
+    count changed. ``counted`` replaces the default input (non-null keys and
+    4-byte values of ``table``) with an already filtered stream.
+    """
+    use_rocksdb_state(spark)
+    if counted is None:
+        s = read_log_stream(spark, source_dir, table, max_files)
+        counted = s.filter(F.col("key").isNotNull() & (P.byte_length("value") == 4))
+    stream = distinct_stream(counted.select("topic", "partition", "offset", "timestamp", "key")
+                             .withWatermark("timestamp", lateness))
+    window = F.window("timestamp", size, slide) if slide else F.window("timestamp", size)
+    counts = stream.groupBy("key", window.alias("w")).agg(F.count(F.lit(1)).alias("records"))
+
+    def flatten(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                            "records")
+
+    q = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(folder, flatten))
+         .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    return _finish(q, trigger)
+
+
+def hopping_click_counts(spark: SparkSession, source_dir: str, registry_df: DataFrame, folder: str,
+                         checkpoint: str, trigger: dict = LIVE, max_files: int | None = None) -> StreamingQuery:
+    """The deployed windowed click count: 10 s windows advancing by 2 s per
+    record key, open to late records for one day, updates per commit."""
+    s = read_log_stream(spark, source_dir, CLICKS[0], max_files)
+    counted = decode_topic(s, registry_df, CLICKS[1]).filter(decoded_ok() & F.col("key").isNotNull())
+    return windowed_counts(spark, source_dir, CLICKS[0], folder, checkpoint, "10 seconds", "2 seconds",
+                           "1 day", counted, trigger, max_files)
+
+
 def read_materialized(spark: SparkSession, folder: str, keys: list[str], name: str | None = None) -> DataFrame:
     """The current content of a materialized table folder (committed batches
     only), registered as view ``name`` when given."""
