@@ -129,3 +129,48 @@ def test_wire_round_trip_in_spark_keeps_nan_and_nulls(spark):
     back = df.select("value", decode_wire("value", {4: RETAILER_V2}, RETAILER_V2).alias("r"))
     enc = back.select("value", encode_wire(rec, 4, RETAILER_V2).alias("again")).collect()
     assert enc[0].again == enc[0].value and enc[1].again == enc[1].value
+
+
+def test_batch_decoder_agrees_with_value_decoder_on_damaged_values():
+    import random
+
+    import pyarrow as pa
+
+    rnd = random.Random(3)
+    click = WireEncoder(1, CLICK_SCHEMA)
+    old = WireEncoder(3, RETAILER_V1)
+    new = WireEncoder(4, RETAILER_V2)
+    values = []
+    for i in range(3000):
+        kind = rnd.randrange(3)
+        if kind == 0:
+            v = click.encode({"ip": f"10.0.0.{i % 256}", "timestamp": rnd.randint(-2**63, 2**63 - 1),
+                              "url": "é" * rnd.randrange(4) + "x", "useragent": "UA" * rnd.randrange(300),
+                              "sessionid": rnd.choice([None, rnd.randint(-2**31, 2**31 - 1)])})
+        elif kind == 1:
+            v = old.encode({"retailerId": rnd.randint(-2**31, 2**31 - 1), "name": "n", "retailPrice": rnd.random()})
+        else:
+            v = new.encode({"retailerId": i, "name": "m" * rnd.randrange(200), "retailPrice": float("inf"),
+                            "location": rnd.choice([None, "Japan"])})
+        # made-up damage: cut, extend, flip body bytes, or break the header
+        v = bytearray(v)
+        op = rnd.randrange(6)
+        if op == 0:
+            del v[rnd.randrange(0, len(v)):]
+        elif op == 1:
+            v += bytes([rnd.randrange(256)])
+        elif op == 2:
+            v[rnd.randrange(5, len(v))] = rnd.randrange(256)
+        elif op == 3:
+            v[rnd.randrange(0, 5)] = rnd.randrange(256)
+        values.append(None if rnd.random() < 0.05 else bytes(v))
+    arr = pa.array(values, pa.binary())
+
+    def same(a, b):
+        # NaN never equals itself, so compare rendered rows
+        return [repr(x) for x in a.to_pylist()] == [repr(x) for x in b.to_pylist()]
+
+    for writers, reader in [({1: CLICK_SCHEMA}, CLICK_SCHEMA), ({3: RETAILER_V1, 4: RETAILER_V2}, RETAILER_V2)]:
+        d = WireDecoder(writers, reader)
+        assert same(d.decode_arrow(arr), d.decode_rows(arr))
+        assert same(d.decode_arrow(arr.slice(17, 400)), d.decode_rows(arr.slice(17, 400)))

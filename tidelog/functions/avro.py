@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidelog.functions.avro_batch import decode_batch
 from tidelog.functions.shipping import ship_by_value
 
 # Reasons a wire value fails, in the order they are checked.
@@ -218,8 +219,10 @@ class WireDecoder:
         self.reader = parse_schema(reader)
         names = [f.name for f in self.reader.fields]
         self._plans: dict[int, tuple[list, list]] = {}
+        self._writers: dict[int, AvroRecord] = {}
         for sid, text in writers.items():
             writer = parse_schema(text)
+            self._writers[int(sid)] = writer
             steps = [(_field_reader(f), names.index(f.name) if f.name in names else -1) for f in writer.fields]
             written = {f.name for f in writer.fields}
             fill = []
@@ -272,6 +275,12 @@ class WireDecoder:
         )
 
     def decode_arrow(self, values: pa.Array) -> pa.StructArray:
+        """Decode a batch: all values at once with NumPy (see ``avro_batch``)."""
+        fills = {sid: plan[1] for sid, plan in self._plans.items()}
+        return decode_batch(values, self._writers, fills, self.reader, self.reader.arrow_fields())
+
+    def decode_rows(self, values: pa.Array) -> pa.StructArray:
+        """Decode a batch value by value; the plain form of ``decode_arrow``."""
         n_fields = len(self.reader.fields)
         reasons: list = []
         ids: list = []
