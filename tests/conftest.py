@@ -28,7 +28,7 @@ def spark():
         .getOrCreate()
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidelog-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidelog-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, app_name: str = "tidelog") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE, no UI."""
+def build_session(master: str | None = None, app_name: str = "tidelog",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE, no UI.
+
+    ``checkpoint_dir`` names the storage that all executors share, for
+    checkpoints and written tables. Without it the cluster's own
+    ``spark.checkpoint.dir`` holds.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
@@ -24,22 +31,20 @@ def build_session(master: str | None = None, app_name: str = "tidelog") -> Spark
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder the cluster shares for checkpoints and written tables.
-
-    It is read from ``spark.checkpoint.dir``. Only when the session has none
-    (a local run) is a fresh local folder created and set, so that
-    ``DataFrame.checkpoint()`` and the jobs' outputs have somewhere to go.
-    """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        jsc = spark.sparkContext._jsc
-        current = jsc.sc().getCheckpointDir()
-        current = current.get() if current.isDefined() else None
-    if not current:
-        current = tempfile.mkdtemp(prefix="tidelog-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current.rstrip("/")
+    """The folder the cluster shares for checkpoints and written tables: the
+    session's ``spark.checkpoint.dir``, or else the folder given to
+    ``SparkContext.setCheckpointDir``. Without either, an error says so, since
+    a machine-local folder would lose data on a cluster."""
+    context = spark.sparkContext
+    active = context._jsc.sc().getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or (active.get() if active.isDefined() else None)
+    if not folder:
+        raise RuntimeError(
+            "no shared folder: set spark.checkpoint.dir, or pass checkpoint_dir to build_session, "
+            "to storage that every executor can reach")
+    if not active.isDefined():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
