@@ -12,12 +12,12 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
+def written(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read back: its
     lineage is cut, and a lost executor costs no recomputation."""
     spark = df.sparkSession
     folder = run_dir(spark, job)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return spark.read.schema(df.schema).parquet(folder)
 
 

@@ -26,33 +26,61 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.shipping import ship_by_value
 from tidelog.llm.huffman import Code, code_lengths
-from tidelog.llm.tables import documents
+from tidelog.llm.tables import documents, written
 from tidelog.llm.tokens import encoded_batches, shared_tokenizer, tokenizer_path
 from tidelog.session import run_dir
 
 BLOCK_IDS = 1 << 17
 
-_BLOCKS = "part int, block int, doc_ids array<long>, sizes array<long>, n_ids long, checkpoints binary, data binary"
+_PLACE = "part int, block int, doc_ids array<long>, sizes array<long>, n_ids long"
+_BLOCKS = f"{_PLACE}, checkpoints binary, data binary"
 
 
-def _id_counts(docs: DataFrame, shared) -> DataFrame:
-    def count(batches):
-        counts = np.zeros(1, dtype=np.int64)
+def _id_blocks(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """The documents in order, in blocks of ids. ``planes`` holds the ids' first
+    bytes, then their second ones and so on, which compresses well."""
+    shared = shared_tokenizer(docs.sparkSession, tokenizer_file)
+
+    def blocks(batches):
+        part, number, doc_ids, run, size = None, 0, [], [], 0
+
+        def block():
+            planes = np.frombuffer(b"".join(run), dtype=np.uint8).reshape(-1, 4).T.tobytes()
+            columns = [[part], [number], [doc_ids], [[len(ids) // 4 for ids in run]], [size], [planes]]
+            kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary()]
+            return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
+                                              ["part", "block", "doc_ids", "sizes", "n_ids", "planes"])
+
         for batch in batches:
-            for ids in encoded_batches(shared.value, batch["text"]):
-                own = np.bincount(np.frombuffer(ids, dtype="<u4"), minlength=len(counts)) if len(ids) > 40_000 else None
-                if own is None:
-                    values = np.frombuffer(ids, dtype="<u4")
-                    if int(values.max()) >= len(counts):
-                        counts = np.pad(counts, (0, int(values.max()) + 1 - len(counts)))
-                    np.add.at(counts, values, 1)
-                else:
-                    own[:len(counts)] += counts
-                    counts = own
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
-
-    return docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+            part = batch["part"][0].as_py() if len(batch["part"]) else part
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded_batches(shared.value, batch["text"])):
+                doc_ids.append(doc_id)
+                run.append(ids)
+                size += len(ids) // 4
+                if size >= BLOCK_IDS:
+                    yield block()
+                    doc_ids, run, size, number = [], [], 0, number + 1
+        if run:
+            yield block()
+
+    order = F.col("doc_id").asc_nulls_last()
+    return docs.repartitionByRange(order).withColumn("part", F.spark_partition_id()).sortWithinPartitions(
+        order, "text").mapInArrow(blocks, f"{_PLACE}, planes binary")
+
+
+def _ids_of(planes) -> np.ndarray:
+    return np.frombuffer(planes.as_buffer(), dtype=np.uint8).reshape(4, -1).T.copy().view("<u4").reshape(-1)
+
+
+def _count(batches):
+    counts = np.zeros(1, dtype=np.int64)
+    for batch in batches:
+        for planes in batch["planes"]:
+            own = np.bincount(_ids_of(planes), minlength=len(counts))
+            own[:len(counts)] += counts
+            counts = own
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
 
 def _shared_code(codes: DataFrame):
@@ -71,39 +99,22 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str) -> None:
     """Writes the ids of every whole text, each with an end id, to ``folder``."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    tokenizer = shared_tokenizer(spark, tokenizer_file)
-    counts = np.array([tuple(row) for row in _id_counts(docs, tokenizer).orderBy("id").collect()], dtype=np.int64).reshape(-1, 2)
+    ids = written(_id_blocks(docs, tokenizer_file), "token-ids", compression="zstd")
+    # one row for each id of the vocabulary
+    found = ids.select("planes").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n")).orderBy("id").collect()
+    counts = np.array([tuple(row) for row in found], dtype=np.int64).reshape(-1, 2)
     lengths = code_lengths(counts[:, 1])
     spark.createDataFrame(list(zip(counts[:, 0].tolist(), lengths.tolist())), "id long, bits int").coalesce(1).write.parquet(f"{folder}/codes")
     shared = _shared_code(spark.read.schema("id long, bits int").parquet(f"{folder}/codes"))
 
-    def blocks(batches):
-        code, part, number = _code(shared.value), None, 0
-        doc_ids, run, size = [], [], 0
-
-        def block():
-            data, checkpoints = code.encode(np.frombuffer(b"".join(run), dtype="<u4"))
-            columns = [[part], [number], [doc_ids], [[len(ids) // 4 for ids in run]], [size], [checkpoints], [data]]
-            kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary()]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, kind) for c, kind in zip(columns, kinds)],
-                ["part", "block", "doc_ids", "sizes", "n_ids", "checkpoints", "data"])
-
+    def encoded(batches):
         for batch in batches:
-            part = batch["part"][0].as_py() if len(batch["part"]) else part
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded_batches(tokenizer.value, batch["text"])):
-                doc_ids.append(doc_id)
-                run.append(ids)
-                size += len(ids) // 4
-                if size >= BLOCK_IDS:
-                    yield block()
-                    doc_ids, run, size, number = [], [], 0, number + 1
-        if run:
-            yield block()
+            pairs = [_code(shared.value).encode(_ids_of(planes)) for planes in batch["planes"]]
+            data, checkpoints = zip(*pairs) if pairs else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(checkpoints, pa.binary()), pa.array(data, pa.binary())], [*batch.schema.names[:-1], "checkpoints", "data"])
 
-    order = F.col("doc_id").asc_nulls_last()
-    (docs.repartitionByRange(order).withColumn("part", F.spark_partition_id()).sortWithinPartitions(order, "text")
-     .mapInArrow(blocks, _BLOCKS).write.parquet(f"{folder}/blocks"))
+    ids.mapInArrow(encoded, _BLOCKS).write.parquet(f"{folder}/blocks")
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:

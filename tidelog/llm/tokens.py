@@ -1,15 +1,17 @@
 """Token ids of texts, by a tokenizer file of the ``tokenizers`` library.
 
 The byte-level tokenizer never joins characters across the blank before a
-word, so each distinct word of a worker is encoded once and its ids are looked
-up from then on. Texts with runs of white space that make this split ambiguous
-are encoded whole.
+word, so a text is split at blanks and each word's ids come from a memo of the
+words met so far. The tokenizer also splits letters from punctuation before it
+merges, so words made of both are put together from their parts. Texts with
+runs of white space that make the split ambiguous are encoded whole.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
 
 from pyspark.sql import SparkSession
 
@@ -19,8 +21,9 @@ END_ID = 0
 MEMO_WORDS = 600_000
 # A blank inside or at the end of a run of white space, which belongs to that run.
 AMBIGUOUS_BLANK = re.compile(r" (?!\S)(?<=\s )")
-# Punctuation that is always split from the letters before it.
-TAIL = ".,!"
+# Words made only of letters, plain punctuation and single line feeds, and their parts.
+PLAIN_WORD = re.compile(r"(?!\n)(?:[^\W\d_]|[.,!?;:|&$%#*]|\n(?!\n))+")
+PLAIN_PART = re.compile(r"[^\W\d_]+|[.,!?;:|&$%#*]+|\n")
 
 
 def tokenizer_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -34,60 +37,62 @@ def shared_tokenizer(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast({"file": file.read()})
 
 
-def _encode(state: dict, texts: list[str]) -> list[bytes]:
-    import numpy as np
-    from tokenizers import Tokenizer
+def _memo(file: str):
+    """The tokenizer, and a dictionary that encodes missing words."""
+    from tokenizers import Tokenizer, pre_tokenizers
 
-    if "tokenizer" not in state:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        state["tokenizer"] = Tokenizer.from_str(state["file"])
-        state["tokenizer"].encode_special_tokens = True  # their strings are ordinary text
-    found = state["tokenizer"].encode_batch_fast(texts, add_special_tokens=False)
-    return [np.array(one.ids, dtype="<u4").tobytes() for one in found]
-
-
-def _learn(state: dict, words: set[str]) -> None:
-    """Adds the ids of ``words``, each with the blank before it, to the memo."""
-    memo = state["words"]
-    stems, plain = {}, []
-    for word in words:
-        stem = word.rstrip(TAIL)
-        if stem is not word and stem.isalpha():
-            stems[word] = stem
-        else:
-            plain.append(word)
-    plain += {stem for stem in stems.values() if stem not in memo}.difference(plain)
-    memo.update(zip(plain, _encode(state, [" " + word for word in plain])))
-    tails = list({word[len(stem):] for word, stem in stems.items()})
-    tail_ids = dict(zip(tails, _encode(state, tails)))
-    for word, stem in stems.items():
-        memo[word] = memo[stem] + tail_ids[word[len(stem):]]
+    tokenizer = Tokenizer.from_str(file)
+    tokenizer.encode_special_tokens = True  # their strings are ordinary text
+    model, to_symbols = tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def pack(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def merged(part: str) -> bytes:
+        return pack([token.id for token in model.tokenize(to_symbols(part)[0][0])])
+
+    class Parts(dict):
+        """The ids of parts inside a word."""
+
+        def __missing__(self, part: str) -> bytes:
+            if len(self) >= MEMO_WORDS // 4:
+                self.clear()
+            self[part] = ids = merged(part)
+            return ids
+
+    class Words(dict):
+        """The ids of each word with the blank before it."""
+
+        def __missing__(self, word: str) -> bytes:
+            if word.isascii() and word.isalpha():
+                ids = pack([token.id for token in model.tokenize("\u0120" + word)])  # the blank's symbol
+            elif word.isalpha():
+                ids = merged(" " + word)
+            elif PLAIN_WORD.fullmatch(word) and (found := PLAIN_PART.findall(word)) and all(
+                    part.isalpha() for part in found if part[0].isalnum()):
+                ids = (self[found[0]] if len(found) > 1 else merged(" " + word)) + b"".join(map(parts.__getitem__, found[1:]))
+            else:
+                ids = pack(tokenizer.encode(" " + word, add_special_tokens=False).ids)
+            if len(self) >= MEMO_WORDS:
+                self.clear()
+            self[word] = ids
+            return ids
+
+    parts = Parts()
+    return tokenizer, pack, Words()
 
 
 def encode_texts(state: dict, texts: list[str | None]) -> list[bytes]:
     """The ids of each text, and the end id, as little-endian 32-bit integers."""
-    end = END_ID.to_bytes(4, "little")
-    if len(state.setdefault("words", {})) > MEMO_WORDS:
-        state["words"] = {}
-    memo = state["words"]
-    texts = [text or "" for text in texts]
-    whole = [i for i, text in enumerate(texts) if AMBIGUOUS_BLANK.search(text)]
-    split = [text.split(" ") for text in texts]
-    for i in whole:
-        split[i] = [texts[i]]
-    firsts = _encode(state, [words[0] for words in split])
-    unknown = set()
-    for words in split:
-        words[0] = ""
-        unknown.update(words)
-    unknown.difference_update(memo)
-    if unknown:
-        _learn(state, unknown)
-    out = []
-    for first, words in zip(firsts, split):
-        ids = map(memo.__getitem__, words)
-        next(ids)
-        out.append(first + b"".join(ids) + end)
+    if "memo" not in state:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        state["memo"] = _memo(state["file"])
+    tokenizer, pack, words = state["memo"]
+    end, out = pack([END_ID]), []
+    for text in texts:
+        first, *rest = [text or ""] if AMBIGUOUS_BLANK.search(text or "") else (text or "").split(" ")
+        ids = pack(tokenizer.encode(first, add_special_tokens=False).ids) if first else b""
+        out.append(ids + b"".join(map(words.__getitem__, rest)) + end)
     return out
 
 
