@@ -8,7 +8,7 @@ changelog row per key equals the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.operators.ordered import offset_block, running_count
@@ -32,6 +32,9 @@ def windowed_count_changelog(
     distinct: bool = False,
 ) -> DataFrame:
     """One row per (record, window) with the running count of the key in that
-    window; a 10 s window advancing by 2 s gives five rows per record."""
-    windows = assign_windows(df, size, slide)
-    return count_changelog(windows, [*key_cols, "window_start"], out, distinct)
+    window; a 10 s window advancing by 2 s gives five rows per record. A window
+    bounds the rows of one key, so they are numbered in one sort. With
+    ``distinct``, equal rows count once."""
+    windows = assign_windows(df.distinct() if distinct else df, size, slide)
+    order = Window.partitionBy(*key_cols, "window_start").orderBy("offset", "partition")
+    return windows.withColumn(out, F.row_number().over(order).cast("long"))

@@ -22,27 +22,18 @@ def subject_of(topic: str) -> str:
     return f"{topic}-value"
 
 
-def spread_for_python(log: DataFrame) -> DataFrame:
-    """Give a Python stage all cores when the scan would not.
-
-    A large log yields many more input splits than cores, and is left alone.
-    A small or unsplittable one (a single Parquet row group) would run its
-    Python decoding in one task; only then are its rows dealt round-robin to
-    as many partitions as the cluster has cores.
-    """
-    if log.isStreaming:
-        return log
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() >= cores:
-        return log
-    return log.repartition(cores)
-
-
-def decode_topic(log: DataFrame, registry: DataFrame, topic: str, out: str = "rec") -> DataFrame:
+def decode_topic(log: DataFrame, registry: DataFrame, topic: str, out: str = "rec",
+                 partitions: int | None = None) -> DataFrame:
     """Adds ``out``: the value decoded under the schema its header names,
-    resolved to the subject's latest schema (see ``functions.avro``)."""
+    resolved to the subject's latest schema (see ``functions.avro``).
+
+    Decoding runs where the log is read. Only with ``partitions`` are the
+    records first dealt evenly over that many tasks, for a log held in fewer
+    file splits than the cluster has cores."""
+    if partitions:
+        log = log.repartition(partitions)
     writers, reader = subject_versions(registry, subject_of(topic))
-    return with_decoded_wire(spread_for_python(log), writers, reader, "value", out)
+    return with_decoded_wire(log, writers, reader, "value", out)
 
 
 def decoded_ok(rec: str = "rec") -> F.Column:

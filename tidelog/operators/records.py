@@ -1,11 +1,11 @@
-"""Record-level operators: keying, mapping values, dropping windows."""
+"""Record-level operators: dropping windows, opaque mappers."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.shipping import ship_by_value
@@ -15,20 +15,6 @@ _ARROW_RESULT = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(),
 ship_by_value(__name__)
 
 
-def key_by(df: DataFrame, key: Column, value: Column, time: Column, order: list[Column]) -> DataFrame:
-    """Keyed records from rows: ``key, value, timestamp`` plus the order columns."""
-    return df.select(key.alias("key"), value.alias("value"), time.alias("timestamp"), *order)
-
-
-def map_values(df: DataFrame, fn: Callable[[Column], Column], value: str = "value", out: str = "value") -> DataFrame:
-    """Replace each value by ``fn(value)``; key, time and position stay.
-
-    A null value stays null: for a changelog this is a tombstone, which must
-    pass through the mapper untouched.
-    """
-    return df.withColumn(out, F.when(F.col(value).isNotNull(), fn(F.col(value))))
-
-
 def unwindow(df: DataFrame) -> DataFrame:
     """Drop the window from windowed rows, keeping rows that become equal."""
     return df.drop("window", "window_start", "window_end")

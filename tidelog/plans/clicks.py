@@ -158,8 +158,8 @@ def count_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_tumbling_count(spark: SparkSession, data_dir: str, size: str = TUMBLE_SIZE) -> DataFrame:
-    """Clicks per url in tumbling windows, ignoring the record key."""
-    t = decoded_records(spark, data_dir, CLICKS, {"url": "url"})
+    """Clicks without a record key, per url in tumbling windows."""
+    t = decoded_records(spark, data_dir, CLICKS, {"url": "url"}).filter("key is null")
     return windowed_count(t, ["url"], size, None, "clicks")
 
 
@@ -251,7 +251,8 @@ def click_counts_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_wire_count_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes in, bytes out: count clicks per key bytes and write a counts log."""
-    counts = click_counts_log(spark, data_dir).withColumn("timestamp", F.current_timestamp())
+    # one row a key, fixed before rows are numbered
+    counts = click_counts_log(spark, data_dir).withColumn("timestamp", F.current_timestamp()).checkpoint()
     counts = counts.withColumn("__seq", F.monotonically_increasing_id())
     placed = place_records(counts, "web.clicks.counts", 1, ["__seq"], offset_block("__seq"), [F.col("__seq")])
     placed = placed.checkpoint()

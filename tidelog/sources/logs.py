@@ -47,12 +47,6 @@ def read_log(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return out
 
 
-def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per log position: copies of a record are byte-identical rows,
-    so a hash distinct over the projected columns removes them."""
-    return log.distinct()
-
-
 def read_log_stream(
     spark: SparkSession,
     folder: str,

@@ -3,8 +3,7 @@
 The registry table (schema_id, subject, version, schema, registered_at) holds
 one row per registered schema version; it grows with schema changes, not with
 data. A job needs the schemas of one subject, which it fetches once when it is
-built, as a log consumer does; the fetch is bounded and fails loudly rather
-than pulling an unexpectedly large table through the driver.
+built, as a log consumer does.
 """
 
 from __future__ import annotations
@@ -12,18 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_VERSIONS = 10_000
-
 
 def _fetch(registry: DataFrame, subject: str):
     rows = (
         registry.filter(F.col("subject") == subject)
         .select("schema_id", "version", "schema")
-        .limit(MAX_VERSIONS + 1)
         .collect()
     )
-    if len(rows) > MAX_VERSIONS:
-        raise ValueError(f"subject {subject!r} has more than {MAX_VERSIONS} schema versions")
     if not rows:
         raise ValueError(f"subject {subject!r} has no registered schema")
     return rows
@@ -36,11 +30,6 @@ def subject_versions(registry: DataFrame, subject: str) -> tuple[dict[int, str],
     return {int(r.schema_id): r.schema for r in rows}, latest.schema
 
 
-def subject_schemas(registry: DataFrame, subject: str) -> dict[int, str]:
-    """{schema id: schema JSON} for every version registered under ``subject``."""
-    return {int(r.schema_id): r.schema for r in _fetch(registry, subject)}
-
-
 def latest_schema(registry: DataFrame, subject: str) -> tuple[int, str]:
     """(schema id, schema JSON) of the subject's highest version."""
     row = max(_fetch(registry, subject), key=lambda r: r.version)

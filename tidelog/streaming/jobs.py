@@ -92,8 +92,9 @@ def mirror_log(spark: SparkSession, source_dir: str, table: str, folder: str, ch
 
 def increment_amounts(spark: SparkSession, source_dir: str, folder: str, quarantine: str, checkpoint: str,
                       trigger: dict = AVAILABLE_NOW, max_files: int | None = None) -> StreamingQuery:
-    """Stream job: every amount + 1 (wrapping) to an output topic, same keys,
-    partitions and offsets, 4-byte values; malformed values to a quarantine."""
+    """Stream job: every amount + 1 (wrapping) to an output topic, same keys and
+    4-byte values; malformed values to a quarantine. Each row names the topic,
+    partition and offset of the record it came from."""
     use_rocksdb_state(spark)
     s = distinct_stream(read_log_stream(spark, source_dir, AMOUNTS[0], max_files))
 
@@ -101,7 +102,7 @@ def increment_amounts(spark: SparkSession, source_dir: str, folder: str, quarant
         batch.persist()
         out = batch.filter(int_value_ok()).withColumn(
             "value", P.encode_int32(P.increment_int32(P.decode_int32("value"))))
-        write_batch(out.withColumn("topic", F.lit("shop.amounts.incremented")), folder, batch_id)
+        write_batch(out, folder, batch_id)
         bad = batch.filter(~int_value_ok()).select(
             "topic", "partition", F.col("offset").alias("log_offset"), F.lit("value").alias("part"),
             F.lit("bad_value").alias("reason"))
