@@ -128,6 +128,8 @@ def test_watermarked_window_counts_update_late_windows_for_a_day(spark, scratch)
             rows_.append(("shop.amounts", 0, offset, at(t), b"k", b"\x00\x00\x00\x01"))
             offset += 1
         write_log(folder, "amount_log", rows_, name=f"amount_log-{i}")
+        # streams take files by age, and files written at once can be equally old
+        os.utime(f"{folder}/amount_log-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
     out = f"{scratch}/out"
     jobs.windowed_counts(spark, folder, "amount_log", out, f"{scratch}/cp", "20 seconds",
                          trigger=AVAILABLE_NOW, max_files=1)

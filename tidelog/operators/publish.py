@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.operators.ordered import running_count
+from tidelog.session import path_exists
 
 ENVELOPE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
@@ -26,13 +27,6 @@ def key_partition(key: Column, num_partitions: int, spread: Sequence[Column]) ->
     return F.when(key.isNotNull(), F.pmod(F.xxhash64(key), n)).otherwise(F.pmod(F.xxhash64(*spread), n)).cast("int")
 
 
-def _folder_exists(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
-
-
 OFFSETS = "_offsets"
 
 
@@ -44,10 +38,10 @@ def next_offsets(spark: SparkSession, folder: str) -> DataFrame | None:
     large topic never scans it; a folder written by other tools is scanned
     once instead. One row per partition of the topic, so the result is small.
     """
-    if _folder_exists(spark, f"{folder}/{OFFSETS}"):
+    if path_exists(spark, f"{folder}/{OFFSETS}"):
         ends = spark.read.parquet(f"{folder}/{OFFSETS}")
         return ends.groupBy("partition").agg(F.max("next_offset").alias("__next"))
-    if not _folder_exists(spark, folder):
+    if not path_exists(spark, folder):
         return None
     return spark.read.parquet(folder).groupBy("partition").agg((F.max("offset") + 1).alias("__next"))
 

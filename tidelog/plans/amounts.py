@@ -17,6 +17,7 @@ from tidelog.operators.windows import with_retention
 from tidelog.operators.publish import write_lines
 from tidelog.plans.common import AMOUNTS, publish, written
 from tidelog.plans.sql_fragments import be_int32, plus_one_int32
+from tidelog.session import run_dir
 from tidelog.sources.logs import read_log
 
 LATE_WINDOW = "20 seconds"
@@ -159,7 +160,10 @@ def _table_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_table_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live table of latest amounts per product, each plus one."""
+    """The live table of latest amounts per product, each plus one. Malformed
+    values are listed in the job's quarantine."""
+    int_value_quarantine(_log(spark, data_dir)).write.parquet(
+        f"{run_dir(spark, 'amount_table_increment')}/quarantine")
     live = _table_state(spark, data_dir).filter(F.col("value").isNotNull())
     return live.select(P.decode_utf8("key").alias("key_text"),
                        P.increment_int32(P.decode_int32("value")).alias("amount"))

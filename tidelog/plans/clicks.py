@@ -23,7 +23,7 @@ from tidelog.operators.ordered import offset_block, time_block
 from tidelog.operators.publish import place_records, write_lines, write_topic
 from tidelog.operators.records import apply_mapper, unwindow
 from tidelog.operators.windows import assign_windows, windowed_count, with_retention
-from tidelog.plans.common import CLICKS, decoded, decoded_records, publish, registry, written
+from tidelog.plans.common import CLICKS, decoded, decoded_records, good_records, publish, registry, written
 from tidelog.session import run_dir
 from tidelog.sources.logs import read_log
 
@@ -49,13 +49,15 @@ FROM (SELECT "partition", "offset", (epoch_us("timestamp") // 2000000 - i) * 2 A
 ship_by_value(__name__)
 
 
-def counted_clicks(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+def counted_clicks(spark: SparkSession, data_dir: str, distinct: bool = True, job: str | None = None) -> DataFrame:
     """Click records with a key and a decodable value: position, record time
     and key bytes only, so the shuffles stay narrow. Copies are removed unless
-    ``distinct`` is false, for callers that remove them in their own shuffle."""
-    d = decoded(spark, data_dir, CLICKS, F.col("key").isNotNull() & F.col("value").isNotNull())
-    counted = d.filter(decoded_ok()).select(
-        "topic", "partition", "offset", "timestamp", "key")
+    ``distinct`` is false, for callers that remove them in their own shuffle.
+    Given a ``job``, undecodable values go to its quarantine, keyed or not."""
+    counted = F.col("value").isNotNull() if job else F.col("key").isNotNull() & F.col("value").isNotNull()
+    rows = decoded(spark, data_dir, CLICKS, counted).select(
+        "topic", "partition", "offset", "timestamp", "key", "rec.reason")
+    counted = good_records(rows, job).filter("key is not null")
     return counted.distinct() if distinct else counted
 
 
@@ -65,7 +67,7 @@ def _agent(col: str = "key") -> F.Column:
 
 def avro_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed click table: one row per distinct record whose value decodes."""
-    t = decoded_records(spark, data_dir, CLICKS, CLICK_FIELDS)
+    t = decoded_records(spark, data_dir, CLICKS, CLICK_FIELDS, job="avro_ingest")
     return t.select("topic", "partition", F.col("offset").alias("log_offset"), "timestamp",
                     P.decode_utf8("key").alias("key_text"), *CLICK_FIELDS)
 
@@ -77,7 +79,7 @@ def click_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """The url field of each click value (null for a null value)."""
-    t = decoded_records(spark, data_dir, CLICKS, {"url": "url"}, keep_null_values=True)
+    t = decoded_records(spark, data_dir, CLICKS, {"url": "url"}, keep_null_values=True, job="field_access")
     return t.select("topic", "partition", F.col("offset").alias("log_offset"), "url")
 
 
@@ -167,7 +169,7 @@ def click_log_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Avro consumer view: every decodable or null-valued record rendered
     with its position, key and value as JSON."""
     t = decoded_records(spark, data_dir, CLICKS, CLICK_FIELDS, keep_null_values=True,
-                        extra=[F.col("value").isNull().alias("__null")])
+                        extra=[F.col("value").isNull().alias("__null")], job="click_log_consume")
     value_struct = F.struct(
         F.col("ip").alias("ip"), F.col("ts_ms").alias("timestamp"), F.col("url").alias("url"),
         F.col("useragent").alias("useragent"), F.col("sessionid").alias("sessionid"),
@@ -210,7 +212,7 @@ def registry_schema(spark: SparkSession, data_dir: str, schema_id: int) -> str:
 
 def stream_map_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click value replaced by 'https://' + its url; key, time, position kept."""
-    t = decoded_records(spark, data_dir, CLICKS, {"url": "url"}, keep_null_values=True)
+    t = decoded_records(spark, data_dir, CLICKS, {"url": "url"}, keep_null_values=True, job="stream_map_values")
     return t.select("topic", "partition", F.col("offset").alias("log_offset"), "timestamp",
                     P.decode_utf8("key").alias("key_text"),
                     F.when(F.col("url").isNotNull(), F.concat(F.lit("https://"), F.col("url"))).alias("value_text"))
@@ -243,16 +245,17 @@ def key_by(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("useragent").alias("key"), "timestamp", *CLICK_FIELDS)
 
 
-def click_counts_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_counts_log(spark: SparkSession, data_dir: str, job: str | None = None) -> DataFrame:
     """Per key: the original key bytes and the count as 8-byte big-endian bytes."""
-    counts = count_by(counted_clicks(spark, data_dir), ["key"], "clicks")
+    counts = count_by(counted_clicks(spark, data_dir, job=job), ["key"], "clicks")
     return counts.select("key", P.encode_int64("clicks").alias("value"))
 
 
 def click_wire_count_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes in, bytes out: count clicks per key bytes and write a counts log."""
     # one row a key, fixed before rows are numbered
-    counts = click_counts_log(spark, data_dir).withColumn("timestamp", F.current_timestamp()).checkpoint()
+    counts = click_counts_log(spark, data_dir, "click_wire_count_roundtrip").withColumn(
+        "timestamp", F.current_timestamp()).checkpoint()
     counts = counts.withColumn("__seq", F.monotonically_increasing_id())
     placed = place_records(counts, "web.clicks.counts", 1, ["__seq"], offset_block("__seq"), [F.col("__seq")])
     placed = placed.checkpoint()
@@ -266,16 +269,17 @@ def counts_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select(P.decode_utf8("key").alias("agent"), P.decode_int64("value").alias("clicks"))
 
 
-def hopping_with_retention(spark: SparkSession, data_dir: str, retention: str = RETENTION) -> DataFrame:
+def hopping_with_retention(spark: SparkSession, data_dir: str, retention: str = RETENTION,
+                           job: str | None = None) -> DataFrame:
     """(record, window) rows of the hopping count, flagged ``late`` when the
     window closed more than ``retention`` before the partition's stream time."""
-    return with_retention(counted_clicks(spark, data_dir, distinct=False), HOP_SIZE, HOP_SLIDE, retention,
+    return with_retention(counted_clicks(spark, data_dir, distinct=False, job=job), HOP_SIZE, HOP_SLIDE, retention,
                           distinct=True)
 
 
 def click_hopping_count_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hopping click counts per agent that accept late records for one day."""
-    kept = hopping_with_retention(spark, data_dir).filter(~F.col("late"))
+    kept = hopping_with_retention(spark, data_dir, job="click_hopping_count_by_agent").filter(~F.col("late"))
     counts = kept.groupBy("key", "window_start", "window_end").agg(F.count(F.lit(1)).alias("clicks"))
     return counts.select(_agent(), "window_start", "window_end", "clicks")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.operators.ingest import decode_topic, decoded_ok
+from tidelog.operators.ingest import decode_topic
 from tidelog.operators.publish import next_offsets, place_records, write_topic
 from tidelog.session import run_dir
 from tidelog.sources.logs import read_log, read_table
@@ -36,16 +36,34 @@ def decoded(spark: SparkSession, data_dir: str, log: tuple[str, str], where: Col
     return decode_topic(records, registry(spark, data_dir), topic)
 
 
+def good_records(rows: DataFrame, job: str | None) -> DataFrame:
+    """The rows whose ``reason`` is null, without that column.
+
+    Given a ``job``, the rows are written once to a new run folder of it, and
+    the failing ones are listed with position and reason in ``quarantine``
+    beside them, so that values are decoded once for both. ``rows`` have
+    ``topic``, ``partition`` and ``offset``.
+    """
+    if job:
+        spark, folder = rows.sparkSession, run_dir(rows.sparkSession, job)
+        rows.write.parquet(f"{folder}/records")
+        rows = spark.read.schema(rows.schema).parquet(f"{folder}/records")
+        rows.filter("reason is not null").select(
+            "topic", "partition", F.col("offset").alias("log_offset"), F.lit("value").alias("part"), "reason",
+        ).distinct().write.parquet(f"{folder}/quarantine")
+    return rows.filter("reason is null").drop("reason")
+
+
 def decoded_records(spark: SparkSession, data_dir: str, log: tuple[str, str], fields: dict[str, str],
-                    keep_null_values: bool = False, extra: list[Column] | None = None) -> DataFrame:
+                    keep_null_values: bool = False, extra: list[Column] | None = None,
+                    job: str | None = None) -> DataFrame:
     """Distinct records whose value decodes (and null values when asked), with
-    the envelope and the chosen fields ``{output name: record field}``."""
+    the envelope and the chosen fields ``{output name: record field}``. Given a
+    ``job``, the others go to its quarantine."""
     d = decoded(spark, data_dir, log, None if keep_null_values else F.col("value").isNotNull())
-    ok = decoded_ok()
-    if keep_null_values:
-        ok = ok | F.col("value").isNull()
     cols = [F.col(f"rec.{src}").alias(name) for name, src in fields.items()]
-    return d.filter(ok).select("topic", "partition", "offset", "timestamp", "key", *cols, *(extra or [])).distinct()
+    rows = d.select("topic", "partition", "offset", "timestamp", "key", *cols, *(extra or []), "rec.reason")
+    return good_records(rows, job).distinct()
 
 
 def publish(records: DataFrame, job: str, topic: str, num_partitions: int, order: list, block: Column,

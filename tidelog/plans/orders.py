@@ -42,13 +42,13 @@ ON s.order_id = f.k
 """
 
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decoded_records(spark, data_dir, ORDERS, ORDER_FIELDS)
+def _orders(spark: SparkSession, data_dir: str, job: str | None = None) -> DataFrame:
+    return decoded_records(spark, data_dir, ORDERS, ORDER_FIELDS, job=job)
 
 
 def order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed order table: one row per distinct record whose value decodes."""
-    return _orders(spark, data_dir).select(
+    return _orders(spark, data_dir, "order_ingest").select(
         "topic", "partition", F.col("offset").alias("log_offset"), "timestamp",
         P.decode_utf8("key").alias("key_text"), *ORDER_FIELDS)
 
@@ -58,19 +58,20 @@ def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return wire_quarantine(decoded(spark, data_dir, ORDERS, F.col("value").isNotNull()))
 
 
-def _view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _orders(spark, data_dir).select(
+def _view_rows(spark: SparkSession, data_dir: str, job: str | None = None) -> DataFrame:
+    return _orders(spark, data_dir, job).select(
         F.col("timestamp").alias("rowtime"), P.decode_utf8("key").alias("rowkey"),
         F.col("order_id").alias("orderid"), F.col("retailer_id").alias("retailerid"), "quantity", "product",
         "partition", "offset")
 
 
-def stream_view(spark: SparkSession, data_dir: str, name: str = "orders") -> DataFrame:
+def stream_view(spark: SparkSession, data_dir: str, name: str = "orders", job: str | None = None) -> DataFrame:
     """Register the order stream as SQL view ``name`` and return SELECT * of it.
 
     Columns: rowtime (record time), rowkey (record key) and the order fields.
+    Given a ``job``, undecodable orders go to its quarantine.
     """
-    _view_rows(spark, data_dir).drop("partition", "offset").createOrReplaceTempView(name)
+    _view_rows(spark, data_dir, job).drop("partition", "offset").createOrReplaceTempView(name)
     return spark.sql(f"SELECT * FROM {name}")
 
 
@@ -90,7 +91,7 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_per_product_20s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per product in 20 s tumbling windows, as SQL over the view."""
-    stream_view(spark, data_dir, "orders")
+    stream_view(spark, data_dir, "orders", "orders_per_product_20s")
     return spark.sql(ORDERS_PER_PRODUCT_SQL)
 
 

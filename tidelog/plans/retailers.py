@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tidelog.functions import primitives as P
 from tidelog.functions.avro import encode_wire
 from tidelog.functions.text import record_json
-from tidelog.operators.ingest import decoded_ok, wire_quarantine
+from tidelog.operators.ingest import wire_quarantine
 from tidelog.operators.tables import latest_by_key, table_changes
 from tidelog.operators.publish import write_topic
-from tidelog.plans.common import RETAILERS, decoded, publish, registry, written
+from tidelog.plans.common import RETAILERS, decoded, good_records, publish, registry, written
 from tidelog.sources.logs import read_log
 from tidelog.operators.ordered import offset_block
 from tidelog.sources.registry import latest_schema
@@ -34,26 +34,25 @@ RETAILER_FIELDS = {"retailer_id": "retailerId", "name": "name", "retail_price":
 
 
 def _records(spark: SparkSession, data_dir: str, keep_null_values: bool = True,
-             distinct: bool = True) -> DataFrame:
+             distinct: bool = True, job: str | None = None) -> DataFrame:
     """Retailer records whose value decodes (or is null), with the key read
     as a big-endian int and the resolved fields; copies removed unless
-    ``distinct`` is false (latest-wins tables are unchanged by copies)."""
+    ``distinct`` is false (latest-wins tables are unchanged by copies). Given a
+    ``job``, undecodable values go to its quarantine."""
     d = decoded(spark, data_dir, RETAILERS, None if keep_null_values else F.col("value").isNotNull())
-    ok = decoded_ok()
-    if keep_null_values:
-        ok = ok | F.col("value").isNull()
-    out = d.filter(ok).select(
+    rows = d.select(
         "topic", "partition", "offset", "timestamp", "key",
         P.decode_int32("key").alias("key_id"), F.col("rec.schema_id").alias("schema_id"),
         F.col("value").isNull().alias("tombstone"),
-        *[F.col(f"rec.{src}").alias(name) for name, src in RETAILER_FIELDS.items()],
+        *[F.col(f"rec.{src}").alias(name) for name, src in RETAILER_FIELDS.items()], "rec.reason",
     )
+    out = good_records(rows, job)
     return out.distinct() if distinct else out
 
 
 def retailer_ingest_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retailer records decoded under either schema into the current columns."""
-    return _records(spark, data_dir).select(
+    return _records(spark, data_dir, job="retailer_ingest_resolved").select(
         "topic", "partition", F.col("offset").alias("log_offset"), "timestamp", "key_id", "schema_id",
         *RETAILER_FIELDS)
 
@@ -63,15 +62,16 @@ def retailer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return wire_quarantine(decoded(spark, data_dir, RETAILERS, F.col("value").isNotNull()))
 
 
-def live_retailers(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_retailers(spark: SparkSession, data_dir: str, job: str | None = None) -> DataFrame:
     """The live table: per 4-byte key the highest-offset record wins and a
     tombstone deletes. Columns: key_id, partition, offset, timestamp and the
     resolved fields."""
-    return _latest_with_tombstones(spark, data_dir).filter(~F.col("tombstone")).drop("tombstone")
+    return _latest_with_tombstones(spark, data_dir, job).filter(~F.col("tombstone")).drop("tombstone")
 
 
-def _latest_with_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = _records(spark, data_dir, distinct=False).filter(F.col("key_id").isNotNull()).drop("key", "topic", "schema_id")
+def _latest_with_tombstones(spark: SparkSession, data_dir: str, job: str | None = None) -> DataFrame:
+    recs = _records(spark, data_dir, distinct=False, job=job).filter(F.col("key_id").isNotNull()).drop(
+        "key", "topic", "schema_id")
     return latest_by_key(recs, ["key_id"], keep_tombstones=True)
 
 
@@ -95,7 +95,7 @@ def retailer_table_republish(spark: SparkSession, data_dir: str, topic: str = "s
     schema (tombstones for deleted keys) and return the live table."""
     reg = registry(spark, data_dir)
     schema_id, schema = latest_schema(reg, "shop.retailers-value")
-    final = _latest_with_tombstones(spark, data_dir)
+    final = _latest_with_tombstones(spark, data_dir, "retailer_table_republish")
     record = F.when(~F.col("tombstone"), F.struct(
         F.col("retailer_id").alias("retailerId"), "name", F.col("retail_price").alias("retailPrice"), "location"))
     records = final.select(
@@ -104,12 +104,12 @@ def retailer_table_republish(spark: SparkSession, data_dir: str, topic: str = "s
         "timestamp", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
     publish(records, "retailer_table_republish", topic, num_partitions, ["source_offset", "source_partition"],
             offset_block("source_offset"), [F.col("source_partition"), F.col("source_offset")])
-    return live_retailers(spark, data_dir).select(F.col("key_id").alias("retailer_id"), "name", "retail_price",
-                                                  "location")
+    return final.filter(~F.col("tombstone")).select(F.col("key_id").alias("retailer_id"), "name", "retail_price",
+                                                    "location")
 
 
-def _retailers_per_location(spark: SparkSession, data_dir: str, size: str) -> DataFrame:
-    live = live_retailers(spark, data_dir).filter(F.col("location").isNotNull())
+def _retailers_per_location(spark: SparkSession, data_dir: str, size: str, job: str | None = None) -> DataFrame:
+    live = live_retailers(spark, data_dir, job).filter(F.col("location").isNotNull())
     return (
         live.groupBy(F.window("timestamp", size).alias("w"), "location")
         .agg(F.count(F.lit(1)).alias("retailers"),
@@ -121,8 +121,7 @@ def _retailers_per_location(spark: SparkSession, data_dir: str, size: str) -> Da
 def retailers_per_location_20s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live retailers per location in 20 s windows of their last update, named
     after the group's latest retailer."""
-    table_view(spark, data_dir, "retailers")
-    return _retailers_per_location(spark, data_dir, "20 seconds")
+    return _retailers_per_location(spark, data_dir, "20 seconds", "retailers_per_location_20s")
 
 
 def table_tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:

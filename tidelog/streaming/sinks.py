@@ -3,8 +3,9 @@
 Update-mode results (changing counts) cannot go to Spark's file sink, so they
 are written with ``foreachBatch``: each micro-batch overwrites its own
 ``batch=<id>`` folder, which makes a re-run of a batch after a failure
-idempotent. A second tiny write then marks the batch committed; readers only
-see committed batches, so a reader sees a whole batch or none of it.
+idempotent. A second tiny write then marks the batch committed; a committed
+batch is never written again, and readers only see committed batches, so a
+reader sees a whole batch or none of it.
 """
 
 from __future__ import annotations
@@ -14,11 +15,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.session import path_exists
+
 COMMITS = "_commits"
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, compression: str = "snappy") -> None:
-    """Overwrite ``folder/batch=<batch_id>`` with ``df`` and mark it committed."""
+    """Overwrite ``folder/batch=<batch_id>`` with ``df`` and mark it committed,
+    unless it is."""
+    if path_exists(df.sparkSession, f"{folder}/{COMMITS}/batch={batch_id}/_SUCCESS"):
+        return
     df.write.mode("overwrite").option("compression", compression).parquet(f"{folder}/batch={batch_id}")
     df.sparkSession.range(1).selectExpr("true AS committed").write.mode("overwrite").parquet(
         f"{folder}/{COMMITS}/batch={batch_id}"
