@@ -17,7 +17,6 @@ from tidelog.llm.tokens import encode_texts, tokenizer_path
 @pytest.fixture(scope="module")
 def direct():
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
@@ -30,6 +29,12 @@ def test_words_give_the_ids_of_whole_texts(direct):
     assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in got] == [direct(text) for text in texts]
 
 
+def test_added_token_keeps_its_id():
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        ids, = encode_texts({"file": file.read()}, ["a b <|endoftext|> c"])
+    assert len(ids) == 4 * 6 and 50256 in np.frombuffer(ids, dtype="<u4")
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 50, 3000])
 def test_code_round_trip(n):
     draw = np.random.default_rng(n)

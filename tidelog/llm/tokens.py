@@ -4,7 +4,8 @@ The byte-level tokenizer never joins characters across the blank before a
 word, so a text is split at blanks and each word's ids come from a memo of the
 words met so far. The tokenizer also splits letters from punctuation before it
 merges, so words made of both are put together from their parts. Texts with
-runs of white space that make the split ambiguous are encoded whole.
+runs of white space that make the split ambiguous are encoded whole, and so are
+those that hold the string of an added token, which has an id of its own.
 """
 
 from __future__ import annotations
@@ -38,11 +39,11 @@ def shared_tokenizer(spark: SparkSession, path: str):
 
 
 def _memo(file: str):
-    """The tokenizer, and a dictionary that encodes missing words."""
+    """The tokenizer, the strings of its added tokens, and a dictionary that
+    encodes missing words."""
     from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_str(file)
-    tokenizer.encode_special_tokens = True  # their strings are ordinary text
     model, to_symbols = tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def pack(ids: list[int]) -> bytes:
@@ -79,7 +80,7 @@ def _memo(file: str):
             return ids
 
     parts = Parts()
-    return tokenizer, pack, Words()
+    return tokenizer, [token.content for token in tokenizer.get_added_tokens_decoder().values()], pack, Words()
 
 
 def encode_texts(state: dict, texts: list[str | None]) -> list[bytes]:
@@ -87,10 +88,12 @@ def encode_texts(state: dict, texts: list[str | None]) -> list[bytes]:
     if "memo" not in state:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         state["memo"] = _memo(state["file"])
-    tokenizer, pack, words = state["memo"]
+    tokenizer, added, pack, words = state["memo"]
     end, out = pack([END_ID]), []
     for text in texts:
-        first, *rest = [text or ""] if AMBIGUOUS_BLANK.search(text or "") else (text or "").split(" ")
+        text = text or ""
+        whole = AMBIGUOUS_BLANK.search(text) or any(token in text for token in added)
+        first, *rest = [text] if whole else text.split(" ")
         ids = pack(tokenizer.encode(first, add_special_tokens=False).ids) if first else b""
         out.append(ids + b"".join(map(words.__getitem__, rest)) + end)
     return out
