@@ -1,10 +1,10 @@
 """Scan of documents for leaked secrets, with a random forest against false alarms.
 
-Candidates are long runs of letters, digits and ``+/_-`` with at least one
-digit. A random forest learned from labelled findings keeps those that look
+Candidates are all long runs of letters, digits and ``+/_-`` with at least one
+digit, also several in one word, as in compact JSON. A random forest learned from labelled findings keeps those that look
 like secrets by their length, the changes between kinds of characters, how much
-of them dictionary words cover, the path they were found under and the words
-beside them. Dictionary words are those that occur often enough over all texts.
+of them dictionary words cover, the path they were found under, the words
+beside them and the name before them in the same word. Dictionary words are those that occur often enough over all texts.
 
 Everything runs as DataFrame expressions and Spark ML. Defined results: null
 and empty texts have no candidates; a null path counts as an empty one; without
@@ -23,25 +23,32 @@ from tidelog.llm.tables import written
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}"
+NAME_BEFORE = r"[a-z_\-]*[^a-z0-9_\-]*$"
 LEAST_CHARS = 16
 DICTIONARY_COUNT = 20
 MAX_LABELS = 20_000
 SEED = 5
 
 SHAPE = ["chars", "digits", "capitals", "changes", "distinct_chars", "covered"]
-NEAR = ["path", "before", "two_before", "after"]
+NEAR = ["path", "before", "two_before", "after", "inside"]
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """``doc_id, place, value`` of each candidate (``place`` counts the words
-    before it), with the path and the words around it."""
+    before it), with the path, the words around it and, as ``inside``, the name
+    and the signs right before it in its own word."""
     words = docs.select(F.col("doc_id"), F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.split("text", WHITE_SPACE).alias("words"))
     long_words = F.filter(F.transform("words", lambda word, i: F.struct(word.alias("word"), i.alias("place"))),
                           lambda x: (F.length(x["word"]) >= LEAST_CHARS) & x["word"].rlike(CANDIDATE))
     beside = lambda shift: F.lower(F.coalesce(F.get("words", F.col("c.place") + shift), F.lit("")))
-    return words.select("doc_id", "path", "words", F.explode(long_words).alias("c")).select(
-        "doc_id", F.col("c.place").alias("place"), F.regexp_extract("c.word", CANDIDATE, 0).alias("value"), "path",
-        beside(-1).alias("before"), beside(-2).alias("two_before"), beside(1).alias("after")).filter(F.col("value").rlike("[0-9]"))
+    found = words.select("doc_id", "path", "words", F.explode(long_words).alias("c")).select(
+        "doc_id", F.col("c.place").alias("place"), "path", beside(-1).alias("before"), beside(-2).alias("two_before"), beside(1).alias("after"),
+        F.regexp_extract_all("c.word", F.lit(CANDIDATE), F.lit(0)).alias("runs"), F.split("c.word", CANDIDATE).alias("between"))
+    near = ["doc_id", "place", "path", "before", "two_before", "after"]
+    # a long name is a run itself, so the text before a run begins with the run before that
+    return found.select(*near, "runs", "between", F.posexplode("runs").alias("i", "value")).filter(F.col("value").rlike("[0-9]")).select(
+        "doc_id", "place", "value", *near[2:], F.regexp_extract(F.lower(F.concat(
+            F.coalesce(F.get("runs", F.col("i") - 1), F.lit("")), F.get("between", F.col("i")))), NAME_BEFORE, 0).alias("inside"))
 
 
 def frequent_words(docs: DataFrame) -> DataFrame:
