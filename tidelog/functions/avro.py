@@ -373,10 +373,12 @@ class WireEncoder:
         self.header = b"\x00" + int(schema_id).to_bytes(4, "big", signed=True)
 
     def encode(self, row: dict | None) -> bytes | None:
-        if row is None:
-            return None
-        out = bytearray(self.header)
-        for f in self.schema.fields:
+        return None if row is None else self.header + self.encode_fields(self.schema, row)
+
+    @staticmethod
+    def encode_fields(schema: AvroRecord, row: dict) -> bytes:
+        out = bytearray()
+        for f in schema.fields:
             v = row.get(f.name)
             if len(f.branches) > 1:
                 if v is None:
@@ -394,6 +396,24 @@ class WireEncoder:
         return pa.array([self.encode(r) for r in rows.to_pylist()], pa.binary())
 
 
+def upgraded_wire(value: Column, schema_id: Column, versions: dict[int, str], latest: int) -> Column:
+    """Wire values of older versions rewritten under schema id ``latest`` without
+    decoding them. This needs versions whose fields begin the latest schema's
+    fields: what is missing at the end is appended with its defaults."""
+    target, out = parse_schema(versions[latest]), F.when(schema_id == latest, value)
+    header = b"\x00" + latest.to_bytes(4, "big", signed=True)
+    for version, schema in versions.items():
+        known = parse_schema(schema).fields
+        if version == latest:
+            continue
+        if [(f.name, f.branches) for f in known] != [(f.name, f.branches) for f in target.fields[:len(known)]]:
+            raise UnsupportedSchema(f"schema {version} is not the beginning of schema {latest}")
+        added = AvroRecord(target.name, target.fields[len(known):])
+        defaults = WireEncoder.encode_fields(added, {f.name: f.default for f in added.fields if f.default is not _NO_DEFAULT})
+        out = out.when(schema_id == version, F.concat(F.lit(header), F.substring(value, 6, 2**31 - 1), F.lit(defaults)))
+    return out
+
+
 def encode_wire(record: Column, schema_id: int, schema: str) -> Column:
     """Wire value of a struct column whose field names match the schema.
 

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tidelog.functions import primitives as P
 
 
-def delivery_report(sends: DataFrame, log: DataFrame, send_key: str = "order_id") -> DataFrame:
-    """sends(send_id, <send_key>, client_id, send_time) x log -> report.
+def delivery_report(sends: DataFrame, log: DataFrame, send_key: str = "order_id",
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """sends(send_id, <send_key>, client_id, send_time) x log -> report, with
+    the columns ``keep`` of ``sends``.
 
     The log side is reduced to one row per key before the join (partial
     aggregation on the map side), so the join is one-to-one per send.
@@ -35,4 +37,5 @@ def delivery_report(sends: DataFrame, log: DataFrame, send_key: str = "order_id"
         F.col("__f.partition").alias("partition"),
         F.col("__f.offset").alias("log_offset"),
         F.when(F.col("__k").isNotNull(), elapsed).alias("elapsed_ms"),
+        *keep,
     )

@@ -134,3 +134,61 @@ def prior_max(
         .withColumn(out, F.greatest("__in", "__carry"))
         .drop(_BLK, "__in", "__carry")
     )
+
+
+def following_min(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    col: str,
+    out: str,
+    distinct: bool = False,
+) -> DataFrame:
+    """Adds ``out``: the smallest ``col`` among the key's strictly later rows in
+    ``order``; null for the last row. With ``distinct``, equal rows appear
+    once."""
+    b = _blocked(df, keys, block, distinct)
+    within = Window.partitionBy(*keys, _BLK).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
+    inner = b.withColumn("__in", F.min(col).over(within))
+    per_block = b.groupBy(*keys, _BLK).agg(F.min(col).alias("__bm"))
+    later = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(1, Window.unboundedFollowing)
+    carry = per_block.select(*keys, _BLK, F.min("__bm").over(later).alias("__carry"))
+    return inner.join(carry, [*keys, _BLK]).withColumn(out, F.least("__in", "__carry")).drop(_BLK, "__in", "__carry")
+
+
+def latest_values(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    col: str,
+    out: str,
+) -> DataFrame:
+    """Adds ``out``: the last non-null ``col`` at or before each row in ``order``."""
+    b = _blocked(df, keys, block, False)
+    within = Window.partitionBy(*keys, _BLK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inner = b.withColumn("__in", F.last(col, True).over(within))
+    at = F.when(F.col(col).isNotNull(), F.struct(*order))
+    per_block = b.groupBy(*keys, _BLK).agg(F.max_by(col, at).alias("__bl"))
+    earlier = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(*keys, _BLK, F.last("__bl", True).over(earlier).alias("__carry"))
+    return inner.join(carry, [*keys, _BLK]).withColumn(out, F.coalesce("__in", "__carry")).drop(_BLK, "__in", "__carry")
+
+
+def exact_quantiles(df: DataFrame, group: Sequence[str], value: str, shares: dict[str, tuple[int, int]],
+                    width: int = 1 << 16) -> DataFrame:
+    """Per group the whole-number ``value`` at position ``n * a / b``, rounded up and
+    counted from 1 in ascending order, for each ``{name: (a, b)}`` of ``shares``.
+    These are values that occur. Equal values are counted first, and their counts
+    summed up in blocks of ``width`` values, so no task sorts a whole group."""
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("__n"))
+    counts = counts.withColumn(_BLK, F.floor(F.col(value) / F.lit(width)))
+    totals = counts.groupBy(*group, _BLK).agg(F.sum("__n").alias("__bn"))
+    earlier = Window.partitionBy(*group).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*group, _BLK, F.coalesce(F.sum("__bn").over(earlier), F.lit(0)).alias("__before"),
+                           F.sum("__bn").over(Window.partitionBy(*group)).alias("__all"))
+    reached = F.sum("__n").over(Window.partitionBy(*group, _BLK).orderBy(value)) + F.col("__before")
+    placed = counts.join(totals, [*group, _BLK]).withColumn("__reached", reached)
+    return placed.groupBy(*group).agg(*[
+        F.min(F.when(F.col("__reached") * b >= F.col("__all") * a, F.col(value))).alias(name) for name, (a, b) in shares.items()])

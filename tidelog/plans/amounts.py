@@ -218,8 +218,12 @@ def _late_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per product in 20 s windows; late records update old windows
-    for one day of stream time and are dropped after that."""
-    kept = _late_flagged(spark, data_dir).filter(~F.col("late"))
+    for one day of stream time and are dropped after that. The dropped ones are
+    listed in the job's run folder, from the same pass over the log."""
+    folder = run_dir(spark, "late_updates")
+    flagged = _late_flagged(spark, data_dir)
+    flagged.write.partitionBy("late").parquet(f"{folder}/windows")
+    kept = spark.read.schema(flagged.schema).parquet(f"{folder}/windows").filter(~F.col("late"))
     return (kept.groupBy("key", "window_start").agg(F.count(F.lit(1)).alias("records"))
             .select(P.decode_utf8("key").alias("key_text"), "window_start", "records"))
 

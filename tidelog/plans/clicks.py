@@ -9,7 +9,7 @@ count again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.shipping import ship_by_value
@@ -22,7 +22,7 @@ from tidelog.operators.ingest import decoded_ok, wire_quarantine
 from tidelog.operators.ordered import offset_block, time_block
 from tidelog.operators.publish import place_records, write_lines, write_topic
 from tidelog.operators.records import apply_mapper, unwindow
-from tidelog.operators.windows import assign_windows, windowed_count, with_retention
+from tidelog.operators.windows import assign_windows, windowed_count, with_retention, with_stream_time
 from tidelog.plans.common import CLICKS, decoded, decoded_records, good_records, publish, registry, written
 from tidelog.session import run_dir
 from tidelog.sources.logs import read_log
@@ -284,6 +284,21 @@ def click_hopping_count_by_agent(spark: SparkSession, data_dir: str) -> DataFram
     return counts.select(_agent(), "window_start", "window_end", "clicks")
 
 
+def coalesced_updates(spark: SparkSession, data_dir: str, interval_s: int = 10) -> DataFrame:
+    """What a click count emits that commits every ``interval_s`` seconds: for each
+    commit the latest count of each agent whose count changed.
+
+    The log is finished, so its own time sets the commits: a record belongs to the
+    interval that holds the largest record time of its partition up to then."""
+    timed = with_stream_time(counted_clicks(spark, data_dir, distinct=False), distinct=True)
+    now = F.unix_micros(F.greatest("stream_time", "timestamp"))
+    span = interval_s * 1_000_000
+    commit = F.timestamp_micros(now - F.pmod(now, F.lit(span)) + span)
+    changed = timed.groupBy("key", commit.alias("commit_time")).agg(F.count(F.lit(1)).alias("__new"))
+    so_far = F.sum("__new").over(Window.partitionBy("key").orderBy("commit_time"))
+    return changed.select(_agent(), "commit_time", so_far.alias("clicks"))
+
+
 def dedupe_redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per log position with the number of copies the export held."""
     log = read_log(spark, data_dir, CLICKS[0])

@@ -11,6 +11,7 @@ from tidelog.functions import primitives as P
 from tidelog.functions.avro import encode_wire
 from tidelog.operators.delivery import delivery_report as report_deliveries
 from tidelog.operators.ingest import wire_quarantine
+from tidelog.operators.ordered import exact_quantiles
 from tidelog.plans.common import ORDERS, decoded, decoded_records
 from tidelog.plans.clicks import registry_schema
 from tidelog.sources.logs import read_log, read_table
@@ -42,13 +43,15 @@ ON s.order_id = f.k
 """
 
 
-def _orders(spark: SparkSession, data_dir: str, job: str | None = None) -> DataFrame:
+def order_records(spark: SparkSession, data_dir: str, job: str | None = None) -> DataFrame:
+    """Distinct records whose value decodes, with envelope and order fields. Given a
+    ``job``, undecodable values go to its quarantine."""
     return decoded_records(spark, data_dir, ORDERS, ORDER_FIELDS, job=job)
 
 
 def order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed order table: one row per distinct record whose value decodes."""
-    return _orders(spark, data_dir, "order_ingest").select(
+    return order_records(spark, data_dir, "order_ingest").select(
         "topic", "partition", F.col("offset").alias("log_offset"), "timestamp",
         P.decode_utf8("key").alias("key_text"), *ORDER_FIELDS)
 
@@ -59,7 +62,7 @@ def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _view_rows(spark: SparkSession, data_dir: str, job: str | None = None) -> DataFrame:
-    return _orders(spark, data_dir, job).select(
+    return order_records(spark, data_dir, job).select(
         F.col("timestamp").alias("rowtime"), P.decode_utf8("key").alias("rowkey"),
         F.col("order_id").alias("orderid"), F.col("retailer_id").alias("retailerid"), "quantity", "product",
         "partition", "offset")
@@ -97,7 +100,7 @@ def orders_per_product_20s(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avro_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed orders back to wire values under the registered order schema."""
-    t = _orders(spark, data_dir)
+    t = order_records(spark, data_dir)
     schema = registry_schema(spark, data_dir, ORDER_SCHEMA_ID)
     record = F.struct(F.col("order_id").alias("orderId"), F.col("retailer_id").alias("retailerId"),
                       "quantity", "product")
@@ -110,3 +113,18 @@ def avro_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every send: where the order landed and how long it took, if at all."""
     return report_deliveries(read_table(spark, data_dir, "order_sends"), read_log(spark, data_dir, ORDERS[0]))
+
+
+def producer_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per producer and hour of sending: orders sent, lost and appended more than once,
+    and how long delivery took (exact median, 99th percentile and maximum)."""
+    log = read_log(spark, data_dir, ORDERS[0])
+    repeated = log.filter("key is not null").select("topic", "partition", "offset", P.decode_utf8("key").alias("order_id")).distinct().groupBy(
+        "order_id").agg((F.count(F.lit(1)) > 1).alias("repeated"))
+    group = ["client_id", "hour_start"]
+    sends = report_deliveries(read_table(spark, data_dir, "order_sends"), log, keep=("send_time",)).join(repeated, "order_id", "left").select(
+        "client_id", F.window("send_time", "1 hour").start.alias("hour_start"), "delivered", "repeated", "elapsed_ms")
+    times = exact_quantiles(sends, group, "elapsed_ms", {"median_ms": (1, 2), "p99_ms": (99, 100), "max_ms": (1, 1)})
+    counts = sends.groupBy(*group).agg(F.count(F.lit(1)).alias("sends"), F.count_if(~F.col("delivered")).alias("lost"),
+                                       F.count_if("repeated").alias("duplicated"))
+    return counts.join(times, group, "left")

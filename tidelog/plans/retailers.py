@@ -33,7 +33,7 @@ RETAILER_FIELDS = {"retailer_id": "retailerId", "name": "name", "retail_price":
                    "location": "location"}
 
 
-def _records(spark: SparkSession, data_dir: str, keep_null_values: bool = True,
+def retailer_records(spark: SparkSession, data_dir: str, keep_null_values: bool = True,
              distinct: bool = True, job: str | None = None) -> DataFrame:
     """Retailer records whose value decodes (or is null), with the key read
     as a big-endian int and the resolved fields; copies removed unless
@@ -52,7 +52,7 @@ def _records(spark: SparkSession, data_dir: str, keep_null_values: bool = True,
 
 def retailer_ingest_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retailer records decoded under either schema into the current columns."""
-    return _records(spark, data_dir, job="retailer_ingest_resolved").select(
+    return retailer_records(spark, data_dir, job="retailer_ingest_resolved").select(
         "topic", "partition", F.col("offset").alias("log_offset"), "timestamp", "key_id", "schema_id",
         *RETAILER_FIELDS)
 
@@ -70,17 +70,21 @@ def live_retailers(spark: SparkSession, data_dir: str, job: str | None = None) -
 
 
 def _latest_with_tombstones(spark: SparkSession, data_dir: str, job: str | None = None) -> DataFrame:
-    recs = _records(spark, data_dir, distinct=False, job=job).filter(F.col("key_id").isNotNull()).drop(
+    recs = retailer_records(spark, data_dir, distinct=False, job=job).filter(F.col("key_id").isNotNull()).drop(
         "key", "topic", "schema_id")
     return latest_by_key(recs, ["key_id"], keep_tombstones=True)
 
 
+def register_retailers(live: DataFrame, name: str = "retailers") -> None:
+    live.select(
+        F.col("timestamp").alias("rowtime"), F.col("key_id").alias("rowkey"),
+        F.col("retailer_id").alias("retailerid"), "name", F.col("retail_price").alias("retailprice"), "location",
+    ).createOrReplaceTempView(name)
+
+
 def table_view(spark: SparkSession, data_dir: str, name: str = "retailers") -> DataFrame:
     """Register the live retailer table as SQL table ``name`` keyed by id."""
-    live = live_retailers(spark, data_dir).select(
-        F.col("timestamp").alias("rowtime"), F.col("key_id").alias("rowkey"),
-        F.col("retailer_id").alias("retailerid"), "name", F.col("retail_price").alias("retailprice"), "location")
-    live.createOrReplaceTempView(name)
+    register_retailers(live_retailers(spark, data_dir), name)
     return spark.sql(f"SELECT * FROM {name}")
 
 
@@ -108,10 +112,9 @@ def retailer_table_republish(spark: SparkSession, data_dir: str, topic: str = "s
                                                     "location")
 
 
-def _retailers_per_location(spark: SparkSession, data_dir: str, size: str, job: str | None = None) -> DataFrame:
-    live = live_retailers(spark, data_dir, job).filter(F.col("location").isNotNull())
+def _retailers_per_location(live: DataFrame, size: str) -> DataFrame:
     return (
-        live.groupBy(F.window("timestamp", size).alias("w"), "location")
+        live.filter(F.col("location").isNotNull()).groupBy(F.window("timestamp", size).alias("w"), "location")
         .agg(F.count(F.lit(1)).alias("retailers"),
              F.max_by("name", F.struct("timestamp", "partition", "offset")).alias("name"))
         .select(F.col("w.start").alias("window_start"), "location", "retailers", "name")
@@ -120,18 +123,20 @@ def _retailers_per_location(spark: SparkSession, data_dir: str, size: str, job:
 
 def retailers_per_location_20s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live retailers per location in 20 s windows of their last update, named
-    after the group's latest retailer."""
-    return _retailers_per_location(spark, data_dir, "20 seconds", "retailers_per_location_20s")
+    after the group's latest retailer. The table is also registered for SQL."""
+    live = live_retailers(spark, data_dir, "retailers_per_location_20s")
+    register_retailers(live)
+    return _retailers_per_location(live, "20 seconds")
 
 
 def table_tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live retailers per location in 1-hour windows of their last update."""
-    return _retailers_per_location(spark, data_dir, "1 hour")
+    return _retailers_per_location(live_retailers(spark, data_dir), "1 hour")
 
 
 def record_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decoded retailer value as JSON, null fields kept."""
-    recs = _records(spark, data_dir, keep_null_values=False)
+    recs = retailer_records(spark, data_dir, keep_null_values=False)
     record = F.struct(F.col("retailer_id").alias("retailerId"), "name",
                       F.col("retail_price").alias("retailPrice"), "location")
     return recs.select("topic", "partition", F.col("offset").alias("log_offset"),
@@ -140,7 +145,7 @@ def record_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_to_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table's changes: one upsert or delete per record, with the old name."""
-    recs = _records(spark, data_dir, distinct=False).filter(F.col("key_id").isNotNull())
+    recs = retailer_records(spark, data_dir, distinct=False).filter(F.col("key_id").isNotNull())
     recs = recs.withColumn("__present", ~F.col("tombstone"))
     changes = table_changes(recs, "key_id", ["name"], "__present", distinct=True)
     return changes.select(F.col("key_id").alias("retailer_id"), "partition", F.col("offset").alias("log_offset"),

@@ -1,72 +1,55 @@
 """Continuous jobs over log folders with Structured Streaming.
 
-Each job reads a log folder as a stream from the earliest offset, keeps its
-progress and state in a checkpoint folder, and writes exactly-once output:
-Spark's file sink for append-only results, per-batch folders (see
-:mod:`tidelog.streaming.sinks`) for changing results. Reusing a checkpoint
-(the same application id) resumes where the job stopped; a new one replays
-the log from the start.
+Each job reads a log folder as a stream from the earliest offset. Its checkpoint holds
+the progress, its folder the output, the quarantine and what it carries from batch to
+batch (:mod:`tidelog.streaming.records`). Reusing both resumes where the job stopped;
+new ones replay the log from the start. A batch that runs again after a failure finds
+everything as it was before that batch, so records are neither lost nor repeated.
 
 ``trigger`` selects how the job runs: ``LIVE`` commits every 10 seconds,
 ``AVAILABLE_NOW`` processes everything present and stops. The functions of
-``(spark, data_dir)`` run a job to completion in a new folder under the
-cluster's shared folder and return its final output.
+``(spark, data_dir)`` run a job to completion in a new folder under the cluster's
+shared folder and return its final output.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidelog.functions import primitives as P
-from tidelog.functions.shipping import ship_by_value
-from tidelog.operators.ingest import decode_topic, decoded_ok, int_value_ok
+from tidelog.operators.ingest import decode_topic, int_value_ok
 from tidelog.plans.common import AMOUNTS, CLICKS, ORDERS, registry
+from tidelog.plans.orders import stream_view
 from tidelog.session import run_dir, shared_dir
-from tidelog.sources.logs import ENVELOPE, read_log_stream
-from tidelog.streaming.sinks import batch_writer, committed_batches, latest_per_key, write_batch
-
-ship_by_value(__name__)
+from tidelog.sources.logs import read_log_stream
+from tidelog.streaming.records import AVAILABLE_NOW, LIVE, in_log_order, mark_seen, new_records, run_batches, seen_offsets
+from tidelog.streaming.sinks import committed_batches, write_batch
+from tidelog.streaming.tables import LiveTable, read_live_table
 
 # Every amount record once, as the stream delivers it by its end.
 AMOUNT_RECORDS_SQL = """
 SELECT DISTINCT topic, "partition", "offset" AS log_offset, "timestamp", key, value FROM amount_log
 """
 
-LIVE = {"processingTime": "10 seconds"}
-AVAILABLE_NOW = {"availableNow": True}
-POSITION = ["topic", "partition", "offset"]
-
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, spilled and
-    checkpointed incrementally) unless the session chose a provider."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+def list_failures(records: DataFrame, reason: str, folder: str, batch_id: int) -> None:
+    """Add the records with a ``reason`` to the job's quarantine."""
+    write_batch(records.filter(F.col(reason).isNotNull()).select(
+        "topic", "partition", F.col("offset").alias("log_offset"), F.lit("value").alias("part"),
+        F.col(reason).alias("reason")), f"{folder}/quarantine", batch_id)
 
 
-def _finish(query: StreamingQuery, trigger: dict) -> StreamingQuery:
-    if trigger.get("availableNow") or trigger.get("once"):
-        query.awaitTermination()
-        if query.exception():
-            raise query.exception()
-    return query
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return committed_batches(spark, f"{folder}/quarantine").drop("batch")
 
 
-def distinct_stream(stream: DataFrame) -> DataFrame:
-    """Drop export copies: one row per (topic, partition, offset).
-
-    The state holds every position seen, so it grows with the log; RocksDB
-    keeps it on disk.
-    """
-    return stream.dropDuplicates(POSITION)
+def amount_reason() -> F.Column:
+    """Why an amount can't be read: its value is neither null nor 4 bytes."""
+    return F.when(~int_value_ok(), F.lit("bad_value"))
 
 
 # ------------------------------------------------------------------ jobs
@@ -75,166 +58,83 @@ def distinct_stream(stream: DataFrame) -> DataFrame:
 def mirror_log(spark: SparkSession, source_dir: str, table: str, folder: str, checkpoint: str,
                topic: str | None = None, trigger: dict = AVAILABLE_NOW, max_files: int | None = None
                ) -> StreamingQuery:
-    """Copy a log stream unchanged (copies removed) into a topic folder.
-
-    Spark's file sink commits each batch atomically and records it in the
-    sink's metadata log, so after any stops and restarts every record is in
-    the folder exactly once. Partitions and offsets are kept.
-    """
-    use_rocksdb_state(spark)
-    s = distinct_stream(read_log_stream(spark, source_dir, table, max_files))
-    if topic:
-        s = s.withColumn("topic", F.lit(topic))
-    q = (s.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
-         .partitionBy("partition").trigger(**trigger).start())
-    return _finish(q, trigger)
-
-
-def increment_amounts(spark: SparkSession, source_dir: str, folder: str, quarantine: str, checkpoint: str,
+    """Copy a log stream unchanged, copies of records removed, into the topic
+    folder ``folder/records``, each partition in offset order."""
+    seen = seen_offsets(folder)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        records = in_log_order(new_records(batch, seen, batch_id))
+        write_batch(records.withColumn("topic", F.lit(topic)) if topic else records, f"{folder}/records", batch_id)
+        mark_seen(batch, seen, batch_id)
+
+    return run_batches(read_log_stream(spark, source_dir, table, max_files), each, checkpoint, trigger)
+
+
+def increment_amounts(spark: SparkSession, source_dir: str, folder: str, checkpoint: str,
                       trigger: dict = AVAILABLE_NOW, max_files: int | None = None) -> StreamingQuery:
-    """Stream job: every amount + 1 (wrapping) to an output topic, same keys and
-    4-byte values; malformed values to a quarantine. Each row names the topic,
-    partition and offset of the record it came from."""
-    use_rocksdb_state(spark)
-    s = distinct_stream(read_log_stream(spark, source_dir, AMOUNTS[0], max_files))
+    """Stream job: every amount + 1 (wrapping) to the topic ``folder/records``, same
+    keys and 4-byte values; malformed values to the quarantine. Each row names the
+    topic, partition and offset of the record it came from."""
+    seen = seen_offsets(folder)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        out = batch.filter(int_value_ok()).withColumn(
-            "value", P.encode_int32(P.increment_int32(P.decode_int32("value"))))
-        write_batch(out, folder, batch_id)
-        bad = batch.filter(~int_value_ok()).select(
-            "topic", "partition", F.col("offset").alias("log_offset"), F.lit("value").alias("part"),
-            F.lit("bad_value").alias("reason"))
-        write_batch(bad, quarantine, batch_id)
-        batch.unpersist()
+        records = new_records(batch, seen, batch_id).withColumn("reason", amount_reason()).persist()
+        value = P.encode_int32(P.increment_int32(P.decode_int32("value")))
+        good = records.filter("reason is null").drop("reason").withColumn("value", value)
+        write_batch(in_log_order(good), f"{folder}/records", batch_id)
+        list_failures(records, "reason", folder, batch_id)
+        mark_seen(batch, seen, batch_id)
+        records.unpersist()
 
-    q = s.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    return _finish(q, trigger)
+    return run_batches(read_log_stream(spark, source_dir, AMOUNTS[0], max_files), each, checkpoint, trigger)
 
 
 def count_clicks(spark: SparkSession, source_dir: str, registry_df: DataFrame, folder: str, checkpoint: str,
                  trigger: dict = LIVE, max_files: int | None = None) -> StreamingQuery:
-    """Running click count per record key, published as a changelog topic of
-    UTF-8 keys and 8-byte big-endian counts; each commit emits the keys whose
-    count changed (update mode)."""
-    use_rocksdb_state(spark)
-    s = read_log_stream(spark, source_dir, CLICKS[0], max_files)
-    counted = (
-        decode_topic(s, registry_df, CLICKS[1])
-        .filter(decoded_ok() & F.col("key").isNotNull())
-        .select("topic", "partition", "offset", "key")
-    )
-    counts = distinct_stream(counted).groupBy("key").agg(F.count(F.lit(1)).alias("clicks"))
-
-    def encode(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.select("key", P.encode_int64("clicks").alias("value"),
-                            F.current_timestamp().alias("timestamp"))
-
-    q = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(folder, encode))
-         .option("checkpointLocation", checkpoint).trigger(**trigger).start())
-    return _finish(q, trigger)
+    """Running click count per record key. Each commit publishes the keys whose
+    count changed to the changelog topic ``folder/changes`` (UTF-8 keys, 8-byte
+    big-endian counts); undecodable values go to the quarantine."""
+    seen, counts = seen_offsets(folder), LiveTable(f"{folder}/counts", ["key"], {"clicks": "sum(clicks)"})
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_topic(batch, registry_df, CLICKS[1]).filter("value is not null").select(
+            "topic", "partition", "offset", "key", "rec.reason")
+        records = new_records(decoded, seen, batch_id).persist()
+        part = records.filter("reason is null and key is not null").groupBy("key").agg(F.count(F.lit(1)).alias("clicks"))
+        before = counts.rows(spark, batch_id)
+        new = part if before is None else part.join(before.withColumnRenamed("clicks", "__before"), "key", "left").select(
+            "key", (F.col("clicks") + F.coalesce("__before", F.lit(0))).alias("clicks"))
+        write_batch(new.select("key", P.encode_int64("clicks").alias("value"), F.current_timestamp().alias("timestamp")),
+                    f"{folder}/changes", batch_id)
+        list_failures(records, "reason", folder, batch_id)
+        counts.commit(part, batch_id)
+        mark_seen(batch, seen, batch_id)
+        records.unpersist()
+
+    return run_batches(read_log_stream(spark, source_dir, CLICKS[0], max_files), each, checkpoint, trigger)
 
 
 def materialize_orders_per_product(spark: SparkSession, source_dir: str, registry_df: DataFrame, folder: str,
-                                   checkpoint: str, trigger: dict = LIVE, max_files: int | None = None
-                                   ) -> StreamingQuery:
-    """Keep the orders-per-product 20 s window count as a table folder that,
-    after each commit, equals the query over everything read so far."""
-    use_rocksdb_state(spark)
-    s = read_log_stream(spark, source_dir, ORDERS[0], max_files)
-    orders = (
-        decode_topic(s, registry_df, ORDERS[1]).filter(decoded_ok())
-        .select("topic", "partition", "offset", "timestamp", F.col("rec.product").alias("product"))
-    )
-    counts = distinct_stream(orders).groupBy("product", F.window("timestamp", "20 seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("orders"))
-
-    def flatten(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.select("product", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                            "orders")
-
-    q = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(folder, flatten))
-         .option("checkpointLocation", checkpoint).trigger(**trigger).start())
-    return _finish(q, trigger)
-
-
-def windowed_counts(spark: SparkSession, source_dir: str, table: str, folder: str, checkpoint: str,
-                    size: str, slide: str | None = None, lateness: str = "1 day", counted: DataFrame | None = None,
-                    trigger: dict = LIVE, max_files: int | None = None) -> StreamingQuery:
-    """Records per key and window of record time, updated as records arrive.
-
-    Late records still update their window while the window is within
-    ``lateness`` of the largest record time seen in earlier batches (the
-    watermark); records for windows that closed before it are dropped and
-    their window state is released. Each commit writes the windows whose
-    count changed. ``counted`` replaces the default input (non-null keys and
-    4-byte values of ``table``) with an already filtered stream.
-    """
-    use_rocksdb_state(spark)
-    if counted is None:
-        s = read_log_stream(spark, source_dir, table, max_files)
-        counted = s.filter(F.col("key").isNotNull() & (P.byte_length("value") == 4))
-    stream = distinct_stream(counted.select("topic", "partition", "offset", "timestamp", "key")
-                             .withWatermark("timestamp", lateness))
-    window = F.window("timestamp", size, slide) if slide else F.window("timestamp", size)
-    counts = stream.groupBy("key", window.alias("w")).agg(F.count(F.lit(1)).alias("records"))
-
-    def flatten(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                            "records")
-
-    q = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(folder, flatten))
-         .option("checkpointLocation", checkpoint).trigger(**trigger).start())
-    return _finish(q, trigger)
-
-
-def hopping_click_counts(spark: SparkSession, source_dir: str, registry_df: DataFrame, folder: str,
-                         checkpoint: str, trigger: dict = LIVE, max_files: int | None = None) -> StreamingQuery:
-    """The deployed windowed click count: 10 s windows advancing by 2 s per
-    record key, open to late records for one day, updates per commit."""
-    s = read_log_stream(spark, source_dir, CLICKS[0], max_files)
-    counted = decode_topic(s, registry_df, CLICKS[1]).filter(decoded_ok() & F.col("key").isNotNull())
-    return windowed_counts(spark, source_dir, CLICKS[0], folder, checkpoint, "10 seconds", "2 seconds",
-                           "1 day", counted, trigger, max_files)
-
-
-def read_materialized(spark: SparkSession, folder: str, keys: list[str], name: str | None = None) -> DataFrame:
-    """The current content of a materialized table folder (committed batches
-    only), registered as view ``name`` when given."""
-    table = latest_per_key(committed_batches(spark, folder), keys).drop("batch")
-    if name:
-        table.createOrReplaceTempView(name)
-    return table
-
-
-# ----------------------------------------------------- per-record changelogs
-
-
-def count_changelog_stream(stream: DataFrame, keys: list[str], out: str = "count") -> DataFrame:
-    """One update per input record: the key's running count after it.
-
-    Update-mode aggregation would merge a batch's updates into one, so a
-    state function keeps one long per key and numbers the key's records of
-    each batch in (offset, partition) order. ``stream`` needs ``keys``,
-    ``partition`` and ``offset``; bound batch sizes at the source, as a hot
-    key's batch is handled by one task.
-    """
-    fields = [f for f in stream.schema.fields]
-    schema = T.StructType([*fields, T.StructField(out, T.LongType())])
-    names = [f.name for f in fields]
-
-    def step(key, frames, state):
-        seen = state.get[0] if state.exists else 0
-        batch = pd.concat(list(frames), ignore_index=True).sort_values(["offset", "partition"], kind="stable")
-        n = len(batch)
-        batch[out] = np.arange(seen + 1, seen + n + 1, dtype="int64")
-        state.update((seen + n,))
-        yield batch[[*names, out]]
-
-    return stream.groupBy(*keys).applyInPandasWithState(
-        step, schema, T.StructType([T.StructField("seen", T.LongType())]), "append",
-        GroupStateTimeout.NoTimeout)
+                                   checkpoint: str, name: str | None = None, trigger: dict = LIVE,
+                                   max_files: int | None = None) -> StreamingQuery:
+    """Keep the orders per product and 20 s window as the live table
+    ``folder/table``. After each commit it equals the query over everything read so
+    far. Under ``name`` it is also in the catalog."""
+    seen = seen_offsets(folder)
+    table = LiveTable(f"{folder}/table", ["product", "window_start", "window_end"], {"orders": "sum(orders)"}, name=name)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_topic(batch, registry_df, ORDERS[1]).filter("value is not null").select(
+            "topic", "partition", "offset", "timestamp", "rec.product", "rec.reason")
+        records = new_records(decoded, seen, batch_id).persist()
+        table.commit(records.filter("reason is null").select(
+            "product", F.window("timestamp", "20 seconds").alias("w"), F.lit(1).cast("long").alias("orders")).select(
+            "product", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders"), batch_id)
+        list_failures(records, "reason", folder, batch_id)
+        mark_seen(batch, seen, batch_id)
+        records.unpersist()
+
+    return run_batches(read_log_stream(spark, source_dir, ORDERS[0], max_files), each, checkpoint, trigger)
 
 
 # ------------------------------------------------- jobs of (spark, data_dir)
@@ -243,29 +143,27 @@ def count_changelog_stream(stream: DataFrame, keys: list[str], out: str = "count
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount topic read as a checkpointed stream to its end: every record once."""
     base = run_dir(spark, "stream_source")
-    mirror_log(spark, data_dir, AMOUNTS[0], f"{base}/out", f"{base}/checkpoint")
-    out = spark.read.schema(ENVELOPE).parquet(f"{base}/out")
-    return out.select("topic", "partition", F.col("offset").alias("log_offset"), "timestamp", "key", "value")
+    mirror_log(spark, data_dir, AMOUNTS[0], base, f"{base}/checkpoint")
+    return committed_batches(spark, f"{base}/records").select(
+        "topic", "partition", F.col("offset").alias("log_offset"), "timestamp", "key", "value")
 
 
 def stream_sink(spark: SparkSession, data_dir: str, topic: str = "web.clicks.mirror") -> DataFrame:
     """The click stream written continuously to a mirror topic folder."""
-    base = run_dir(spark, "stream_sink")
-    folder = f"{base}/{topic}"
-    mirror_log(spark, data_dir, CLICKS[0], folder, f"{base}/checkpoint", topic=topic)
-    out = spark.read.parquet(folder)
-    return out.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-                      "partition", F.col("offset").alias("log_offset"), "timestamp", "key", "value")
+    base = f"{run_dir(spark, 'stream_sink')}/{topic}"
+    mirror_log(spark, data_dir, CLICKS[0], base, f"{base}/checkpoint", topic=topic)
+    return committed_batches(spark, f"{base}/records").select(
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+        "partition", F.col("offset").alias("log_offset"), "timestamp", "key", "value")
 
 
 def amount_stream_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream increment job run to the end of the log; its output topic."""
     base = run_dir(spark, "amount_stream_increment")
-    increment_amounts(spark, data_dir, f"{base}/shop.amounts.incremented", f"{base}/quarantine",
-                      f"{base}/checkpoint")
-    out = committed_batches(spark, f"{base}/shop.amounts.incremented")
-    return out.select("topic", "partition", F.col("offset").alias("log_offset"), "timestamp",
-                      P.decode_utf8("key").alias("key_text"), P.decode_int32("value").alias("amount"))
+    increment_amounts(spark, data_dir, base, f"{base}/checkpoint")
+    return committed_batches(spark, f"{base}/records").select(
+        "topic", "partition", F.col("offset").alias("log_offset"), "timestamp",
+        P.decode_utf8("key").alias("key_text"), P.decode_int32("value").alias("amount"))
 
 
 def app_folder(spark: SparkSession, app_id: str) -> str:
@@ -277,21 +175,13 @@ def run_click_count(spark: SparkSession, data_dir: str, app_id: str, trigger: di
                     max_files: int | None = None) -> DataFrame:
     """Run (or resume) the click count under ``app_id``; return its table."""
     base = app_folder(spark, app_id)
-    count_clicks(spark, data_dir, registry(spark, data_dir), f"{base}/counts", f"{base}/checkpoint",
-                 trigger, max_files)
-    return click_count_table(spark, f"{base}/counts")
-
-
-def click_count_table(spark: SparkSession, folder: str) -> DataFrame:
-    table = latest_per_key(committed_batches(spark, folder), ["key"])
-    return table.select(P.decode_utf8("key").alias("agent"), P.decode_int64("value").alias("clicks"))
+    count_clicks(spark, data_dir, registry(spark, data_dir), base, f"{base}/checkpoint", trigger, max_files)
+    return read_live_table(spark, f"{base}/counts").select(P.decode_utf8("key").alias("agent"), "clicks")
 
 
 def resume_or_replay(spark: SparkSession, data_dir: str, app_id: str | None = None) -> DataFrame:
     """The click count under an application id: an existing id resumes from
     its checkpoint, a new id replays the topic from the earliest offset."""
-    import uuid
-
     return run_click_count(spark, data_dir, app_id or f"click-count-{uuid.uuid4().hex}")
 
 
@@ -301,23 +191,22 @@ def click_count_by_agent_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return resume_or_replay(spark, data_dir)
 
 
-def coalesced_updates(spark: SparkSession, data_dir: str, app_id: str | None = None) -> DataFrame:
-    """The updates the click count emits: per commit, each changed key's
-    latest count once (agent, batch_id, clicks)."""
-    import uuid
+def orders_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The orders-per-product table under ``name`` after the stream has consumed
+    all input. Any session of the application reads it by that name, and any
+    application that shares the folder with ``read_live_table``."""
+    base = run_dir(spark, name)
+    materialize_orders_per_product(spark, data_dir, registry(spark, data_dir), base, f"{base}/checkpoint", name, AVAILABLE_NOW)
+    return spark.table(name)
+
 
-    base = app_folder(spark, app_id or f"click-count-{uuid.uuid4().hex}")
-    count_clicks(spark, data_dir, registry(spark, data_dir), f"{base}/counts", f"{base}/checkpoint",
-                 AVAILABLE_NOW)
-    rows = committed_batches(spark, f"{base}/counts")
-    return rows.select(P.decode_utf8("key").alias("agent"), F.col("batch").alias("batch_id"),
-                       P.decode_int64("value").alias("clicks"))
+def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The continuous orders-per-product query kept as the table ``top_products``."""
+    return orders_table(spark, data_dir, "top_products")
 
 
-def materialize_table(spark: SparkSession, data_dir: str, name: str = "top_products") -> DataFrame:
-    """The orders-per-product table kept by the continuous query, read back
-    under ``name`` after the stream has consumed all input."""
-    base = run_dir(spark, "materialize_table")
-    materialize_orders_per_product(spark, data_dir, registry(spark, data_dir), f"{base}/{name}",
-                                   f"{base}/checkpoint", AVAILABLE_NOW)
-    return read_materialized(spark, f"{base}/{name}", ["product", "window_start"], name)
+def orders_per_product_20s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per product in 20 s windows: the order stream as SQL view ``orders``, and
+    the count as the table ``orders_per_product``, kept current as orders arrive."""
+    stream_view(spark, data_dir)
+    return orders_table(spark, data_dir, "orders_per_product")

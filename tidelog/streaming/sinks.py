@@ -1,55 +1,33 @@
-"""Exactly-once sinks for micro-batch output.
-
-Update-mode results (changing counts) cannot go to Spark's file sink, so they
-are written with ``foreachBatch``: each micro-batch overwrites its own
-``batch=<id>`` folder, which makes a re-run of a batch after a failure
-idempotent. A second tiny write then marks the batch committed; a committed
-batch is never written again, and readers only see committed batches, so a
-reader sees a whole batch or none of it.
+"""Exactly-once output of a stream's batches.
+
+Each micro-batch overwrites its own ``batch=<id>`` folder, which makes a re-run of a
+batch after a failure harmless; a small commit file then makes it visible. A
+committed batch is never written again, and readers see whole batches only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.session import path_exists
+from tidelog.streaming.commits import last_commit, write_commit
 
 COMMITS = "_commits"
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, compression: str = "snappy") -> None:
-    """Overwrite ``folder/batch=<batch_id>`` with ``df`` and mark it committed,
-    unless it is."""
-    if path_exists(df.sparkSession, f"{folder}/{COMMITS}/batch={batch_id}/_SUCCESS"):
-        return
-    df.write.mode("overwrite").option("compression", compression).parquet(f"{folder}/batch={batch_id}")
-    df.sparkSession.range(1).selectExpr("true AS committed").write.mode("overwrite").parquet(
-        f"{folder}/{COMMITS}/batch={batch_id}"
-    )
-
-
-def batch_writer(folder: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """A ``foreachBatch`` function that writes each batch with :func:`write_batch`."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform else batch
-        write_batch(out, folder, batch_id)
-
-    return run
+    """Overwrite ``folder/batch=<batch_id>`` with ``df`` and commit it, unless that
+    is done already."""
+    spark = df.sparkSession
+    last = last_commit(spark, f"{folder}/{COMMITS}")
+    if last is None or last[0] < batch_id:
+        df.write.mode("overwrite").option("compression", compression).parquet(f"{folder}/batch={batch_id}")
+        write_commit(spark, f"{folder}/{COMMITS}", batch_id, {})
 
 
 def committed_batches(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of committed batches, with their ``batch`` id column."""
-    done = spark.read.parquet(f"{folder}/{COMMITS}").select("batch")
-    rows = spark.read.option("basePath", folder).parquet(f"{folder}/batch=*")
-    return rows.join(done, "batch", "left_semi")
-
-
-def latest_per_key(updates: DataFrame, keys: list[str], batch: str = "batch") -> DataFrame:
-    """The table an update log describes: per key the row of the last batch."""
-    rest = [c for c in updates.columns if c not in keys]
-    return updates.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(batch)).alias("__last")).select(
-        *keys, "__last.*")
+    last = last_commit(spark, f"{folder}/{COMMITS}")
+    if last is None:
+        raise ValueError(f"no committed batch in {folder}")
+    return spark.read.option("basePath", folder).parquet(f"{folder}/batch=*").filter(F.col("batch") <= last[0])
