@@ -27,20 +27,12 @@ def key_partition(key: Column, num_partitions: int, spread: Sequence[Column]) ->
     return F.when(key.isNotNull(), F.pmod(F.xxhash64(key), n)).otherwise(F.pmod(F.xxhash64(*spread), n)).cast("int")
 
 
-OFFSETS = "_offsets"
-
-
 def next_offsets(spark: SparkSession, folder: str) -> DataFrame | None:
     """(partition, next offset) of an existing topic folder, or None if empty.
 
-    Publishing keeps each partition's end offset in the folder's small
-    ``_offsets`` table (one row per partition per publish), so appending to a
-    large topic never scans it; a folder written by other tools is scanned
-    once instead. One row per partition of the topic, so the result is small.
+    They come from the topic's own records, of which only the offsets are read, so
+    an append that stopped half-way can't leave them behind or ahead.
     """
-    if path_exists(spark, f"{folder}/{OFFSETS}"):
-        ends = spark.read.parquet(f"{folder}/{OFFSETS}")
-        return ends.groupBy("partition").agg(F.max("next_offset").alias("__next"))
     if not path_exists(spark, folder):
         return None
     return spark.read.parquet(folder).groupBy("partition").agg((F.max("offset") + 1).alias("__next"))
@@ -80,24 +72,19 @@ def place_records(
 
 
 def write_topic(placed: DataFrame, folder: str, compression: str = "snappy", mode: str = "append") -> None:
-    """Write placed records to a topic folder, one sub-folder per partition,
-    and record each partition's new end offset in its ``_offsets`` table.
+    """Write placed records to a topic folder, one sub-folder per partition.
 
     Every task writes its rows as offset-ordered runs into the partition
     folders, without another shuffle; no single task writes a whole
-    partition. ``placed`` should be checkpointed or cheap to recompute, as
-    the end offsets are a second (aggregating) pass over it.
+    partition. Columns besides the envelope, such as a record's source, stay.
     """
     (
-        placed.select(*ENVELOPE_COLUMNS)
-        .sortWithinPartitions("partition", "offset")
+        placed.sortWithinPartitions("partition", "offset")
         .write.mode(mode)
         .option("compression", compression)
         .partitionBy("partition")
         .parquet(folder)
     )
-    ends = placed.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-    ends.write.mode("append").parquet(f"{folder}/{OFFSETS}")
 
 
 def read_topic(spark: SparkSession, folder: str) -> DataFrame:

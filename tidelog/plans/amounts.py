@@ -11,7 +11,6 @@ from tidelog.functions import primitives as P
 from tidelog.functions.text import printer_line
 from tidelog.operators.counts import count_by
 from tidelog.operators.ingest import int_value_ok, int_value_quarantine
-from tidelog.operators.ordered import offset_block
 from tidelog.operators.tables import latest_by_key
 from tidelog.operators.windows import with_retention
 from tidelog.operators.publish import write_lines
@@ -187,8 +186,7 @@ def amount_table_changelog(spark: SparkSession, data_dir: str, topic: str = "sho
                        P.increment_int32("amount").alias("amount")).checkpoint()
     records = changes.select("key", P.encode_int32("amount").alias("value"), "timestamp",
                              F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
-    publish(records, "amount_table_changelog", topic, num_partitions, ["source_offset", "source_partition"],
-            offset_block("source_offset"), [F.col("source_partition"), F.col("source_offset")])
+    publish(records, "amount_table_changelog", topic, num_partitions)
     return changes.select("key_text", "partition", F.col("offset").alias("log_offset"), "timestamp", "amount")
 
 
@@ -242,7 +240,6 @@ def log_publish(spark: SparkSession, data_dir: str, topic: str = "shop.amounts.c
     recs = _log(spark, data_dir).distinct().select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
         "timestamp", "key", "value")
-    placed = publish(recs, "log_publish", topic, num_partitions, ["source_offset", "source_partition"],
-                     offset_block("source_offset"), [F.col("source_partition"), F.col("source_offset")])
+    placed = publish(recs, "log_publish", topic, num_partitions)
     return placed.select("source_partition", "source_offset", "topic", "partition",
                          F.col("offset").alias("log_offset"), "timestamp", "key", "value")

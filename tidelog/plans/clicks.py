@@ -120,7 +120,7 @@ def hopping_changelog_unwindowed(spark: SparkSession, data_dir: str,
 
 
 def publish_counts(updates: DataFrame, folder: str, topic: str, num_partitions: int,
-                   order: list[str]) -> DataFrame:
+                   order: list[str]) -> None:
     """Write (agent, clicks) updates as a topic, UTF-8 keys and 8-byte
     big-endian counts, in ``order`` (led by a log offset)."""
     records = updates.select(
@@ -129,10 +129,7 @@ def publish_counts(updates: DataFrame, folder: str, topic: str, num_partitions:
         F.current_timestamp().alias("timestamp"),
         *order,
     )
-    placed = place_records(records, topic, num_partitions, order, offset_block(order[0]),
-                           [F.col(order[0])]).checkpoint()
-    write_topic(placed, f"{folder}/{topic}")
-    return placed
+    write_topic(place_records(records, topic, num_partitions, order, offset_block(order[0]), [F.col(order[0])]), f"{folder}/{topic}")
 
 
 def unwindow_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,8 +193,7 @@ def click_log_publish(spark: SparkSession, data_dir: str, topic: str = "web.clic
         P.encode_utf8("useragent").alias("key"), value.alias("value"),
     )
     placed = publish(records, "click_log_publish", topic, num_partitions,
-                     ["timestamp", "source_partition", "source_offset"], time_block("timestamp"),
-                     [F.col("source_partition"), F.col("source_offset")])
+                     ["timestamp", "source_partition", "source_offset"], time_block("timestamp"))
     return placed.select("source_partition", "source_offset", "topic", "partition",
                          F.col("offset").alias("log_offset"), "timestamp", "key", "value")
 
@@ -258,9 +254,8 @@ def click_wire_count_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         "timestamp", F.current_timestamp()).checkpoint()
     counts = counts.withColumn("__seq", F.monotonically_increasing_id())
     placed = place_records(counts, "web.clicks.counts", 1, ["__seq"], offset_block("__seq"), [F.col("__seq")])
-    placed = placed.checkpoint()
     write_topic(placed, f"{run_dir(spark, 'click_wire_count_roundtrip')}/web.clicks.counts")
-    return placed.select("key", "value", F.hex("value").alias("count_hex"))
+    return counts.select("key", "value", F.hex("value").alias("count_hex"))
 
 
 def counts_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,8 +312,7 @@ def log_layout(spark: SparkSession, data_dir: str, num_partitions: int = 2,
     recs = read_log(spark, data_dir, CLICKS[0]).distinct()
     records = recs.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
                           "timestamp", "key", "value")
-    placed = publish(records, "log_layout", CLICKS[1], num_partitions, ["source_offset", "source_partition"],
-                     offset_block("source_offset"), [F.col("source_partition"), F.col("source_offset")],
+    placed = publish(records, "log_layout", CLICKS[1], num_partitions,
                      compression=compression)
     return placed.select("source_partition", "source_offset", "topic", "partition",
                          F.col("offset").alias("log_offset"), "timestamp", "key", "value")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.operators.ingest import decode_topic
+from tidelog.operators.ordered import offset_block
 from tidelog.operators.publish import next_offsets, place_records, write_topic
 from tidelog.session import run_dir
 from tidelog.sources.logs import read_log, read_table
@@ -66,21 +67,24 @@ def decoded_records(spark: SparkSession, data_dir: str, log: tuple[str, str], fi
     return good_records(rows, job).distinct()
 
 
-def publish(records: DataFrame, job: str, topic: str, num_partitions: int, order: list, block: Column,
-            spread: list[Column], partition: Column | None = None, compression: str = "snappy") -> DataFrame:
-    """Place ``records`` on ``topic`` in a new run folder, write it, and return
-    the placed rows (the delivery report of the publish).
+def publish(records: DataFrame, job: str, topic: str, num_partitions: int, order: list | None = None,
+            block: Column | None = None, compression: str = "snappy") -> DataFrame:
+    """Place ``records`` on ``topic`` in a new run folder, write it once, and return
+    what was written (the delivery report of the publish).
 
-    The placed rows are checkpointed first, so the written topic and the
-    returned report are the same rows and lineage is cut.
+    ``records`` name their ``source_partition`` and ``source_offset``. Offsets rise in
+    that order, or in ``order``. They are numbered in blocks of each source partition,
+    so a hot target partition is the work of many tasks.
     """
     spark = records.sparkSession
     folder = f"{run_dir(spark, job)}/{topic}"
-    placed = place_records(records, topic, num_partitions, order, block, spread,
-                           existing=next_offsets(spark, folder), partition=partition)
-    placed = placed.checkpoint()
+    source = ["source_partition", "source_offset"]
+    if order is None:
+        order, block = source, F.struct("source_partition", offset_block("source_offset").alias("block"))
+    placed = place_records(records, topic, num_partitions, order, block, [F.col(c) for c in source],
+                           existing=next_offsets(spark, folder))
     write_topic(placed, folder, compression=compression)
-    return placed
+    return spark.read.schema(placed.schema).parquet(folder)
 
 
 def written(df: DataFrame, job: str, write) -> DataFrame:

@@ -18,7 +18,6 @@ from tidelog.operators.tables import latest_by_key, table_changes
 from tidelog.operators.publish import write_topic
 from tidelog.plans.common import RETAILERS, decoded, good_records, publish, registry, written
 from tidelog.sources.logs import read_log
-from tidelog.operators.ordered import offset_block
 from tidelog.sources.registry import latest_schema
 
 # Log compaction: each non-null key's highest-offset record, tombstones kept.
@@ -106,8 +105,7 @@ def retailer_table_republish(spark: SparkSession, data_dir: str, topic: str = "s
         P.encode_int32("key_id").alias("key"),
         encode_wire(record, schema_id, schema).alias("value"),
         "timestamp", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
-    publish(records, "retailer_table_republish", topic, num_partitions, ["source_offset", "source_partition"],
-            offset_block("source_offset"), [F.col("source_partition"), F.col("source_offset")])
+    publish(records, "retailer_table_republish", topic, num_partitions)
     return final.filter(~F.col("tombstone")).select(F.col("key_id").alias("retailer_id"), "name", "retail_price",
                                                     "location")
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tidelog.functions import primitives as P
 from tidelog.functions.text import consumer_line
-from tidelog.operators.ordered import offset_block
 from tidelog.operators.publish import write_lines
 from tidelog.plans.common import TEXTS, publish
 from tidelog.session import run_dir
@@ -65,7 +64,6 @@ def text_log_publish(spark: SparkSession, data_dir: str, topic: str = "app.messa
     records = r.select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "timestamp",
         P.encode_int32("key_int").alias("key"), P.encode_utf8("value_text").alias("value"))
-    placed = publish(records, "text_log_publish", topic, num_partitions, ["source_offset", "source_partition"],
-                     offset_block("source_offset"), [F.col("source_partition"), F.col("source_offset")])
+    placed = publish(records, "text_log_publish", topic, num_partitions)
     return placed.select("source_partition", "source_offset", "topic", "partition",
                          F.col("offset").alias("log_offset"), "timestamp", "key", "value")
