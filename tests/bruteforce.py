@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
-from tidelog.functions.avro import WireDecoder
+from tests.wire import PlainDecoder
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 US = dt.timedelta(microseconds=1)
@@ -32,10 +32,10 @@ def registry(data_dir: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/schema_registry.parquet").to_pylist()
 
 
-def decoder(data_dir: str, subject: str) -> WireDecoder:
+def decoder(data_dir: str, subject: str) -> PlainDecoder:
     regs = [r for r in registry(data_dir) if r["subject"] == subject]
     latest = max(regs, key=lambda r: r["version"])
-    return WireDecoder({r["schema_id"]: r["schema"] for r in regs}, latest["schema"])
+    return PlainDecoder({r["schema_id"]: r["schema"] for r in regs}, latest["schema"])
 
 
 def text(b: bytes | None) -> str | None:
@@ -49,7 +49,7 @@ def be_int(b: bytes | None) -> int | None:
 def decoded(data_dir: str, table: str, topic: str) -> list[tuple[dict, str | None, int | None, dict | None]]:
     """(record, reason, schema id, fields by name) per distinct record."""
     d = decoder(data_dir, f"{topic}-value")
-    names = [f.name for f in d.reader.fields]
+    names = d.names
     out = []
     for r in records(data_dir, table):
         reason, sid, vals = d.decode(r["value"])

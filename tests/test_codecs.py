@@ -2,10 +2,12 @@
 
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.logs import CLICK_SCHEMA, ORDER_SCHEMA, RETAILER_V1, RETAILER_V2
+from tests.wire import PlainDecoder
 from tidelog.functions import primitives as P
 from tidelog.functions.avro import (
     BAD_BODY, BAD_HEADER, UNKNOWN_SCHEMA, UnsupportedSchema, WireDecoder, WireEncoder, decode_wire, encode_wire,
@@ -20,6 +22,12 @@ RETAILER_1 = "0202410000000000000440020A4A6170616E"
 RETAILER_2 = "040242000000000000000000"
 
 
+def decode(d: WireDecoder, value: bytes | None):
+    """(reason, schema id, field values) that a batch of one value gives."""
+    reason, sid, *fields = d.decode_arrow(pa.array([value], pa.binary()))[0].as_py().values()
+    return reason, sid, fields
+
+
 def header(sid: int) -> bytes:
     return b"\x00" + sid.to_bytes(4, "big")
 
@@ -80,30 +88,30 @@ def test_avro_encoder_matches_reference_bodies():
 def test_avro_decoder_reasons():
     d = WireDecoder({1: CLICK_SCHEMA}, CLICK_SCHEMA)
     good = header(1) + bytes.fromhex(CLICK_1)
-    assert d.decode(good) == (None, 1, ["10.0.0.1", 1704067200000, "a.test", "Firefox", 123])
-    assert d.decode(None) == (None, None, None)
-    assert d.decode(b"")[0] == BAD_HEADER
-    assert d.decode(b"\x00\x00\x00")[0] == BAD_HEADER
-    assert d.decode(b"\x01" + good[1:])[0] == BAD_HEADER
-    assert d.decode(header(9) + bytes.fromhex(CLICK_1))[0] == UNKNOWN_SCHEMA
-    assert d.decode(good[:-1])[0] == BAD_BODY
-    assert d.decode(good + b"\x00")[0] == BAD_BODY
-    assert d.decode(header(1))[0] == BAD_BODY
+    assert decode(d, good) == (None, 1, ["10.0.0.1", 1704067200000, "a.test", "Firefox", 123])
+    assert decode(d, None) == (None, None, [None] * 5)
+    assert decode(d, b"")[0] == BAD_HEADER
+    assert decode(d, b"\x00\x00\x00")[0] == BAD_HEADER
+    assert decode(d, b"\x01" + good[1:])[0] == BAD_HEADER
+    assert decode(d, header(9) + bytes.fromhex(CLICK_1))[0] == UNKNOWN_SCHEMA
+    assert decode(d, good[:-1])[0] == BAD_BODY
+    assert decode(d, good + b"\x00")[0] == BAD_BODY
+    assert decode(d, header(1))[0] == BAD_BODY
     bad_union = header(1) + bytes.fromhex(CLICK_2)[:-1] + b"\x04"
-    assert d.decode(bad_union)[0] == BAD_BODY
+    assert decode(d, bad_union)[0] == BAD_BODY
     # made-up body whose ip string holds an invalid UTF-8 byte
     bad_text = header(1) + b"\x02\xff" + bytes.fromhex(CLICK_2)[2:]
-    assert d.decode(bad_text)[0] == BAD_BODY
+    assert decode(d, bad_text)[0] == BAD_BODY
 
 
 def test_avro_schema_resolution_applies_declared_default():
     d = WireDecoder({3: RETAILER_V1, 4: RETAILER_V2}, RETAILER_V2)
     old = WireEncoder(3, RETAILER_V1).encode({"retailerId": 9, "name": "Z", "retailPrice": float("nan")})
-    reason, sid, fields = d.decode(old)
+    reason, sid, fields = decode(d, old)
     assert (reason, sid, fields[:2], fields[3]) == (None, 3, [9, "Z"], "China")
     assert math.isnan(fields[2])
     new = header(4) + bytes.fromhex(RETAILER_2)
-    assert d.decode(new) == (None, 4, [2, "B", 0.0, None])
+    assert decode(d, new) == (None, 4, [2, "B", 0.0, None])
 
 
 def test_unsupported_schemas_fail():
@@ -131,11 +139,9 @@ def test_wire_round_trip_in_spark_keeps_nan_and_nulls(spark):
     assert enc[0].again == enc[0].value and enc[1].again == enc[1].value
 
 
-def test_batch_decoder_agrees_with_value_decoder_on_damaged_values():
+def test_batch_decoder_agrees_with_plain_decoder_on_damaged_values():
     import random
 
-    import pyarrow as pa
-
     rnd = random.Random(3)
     click = WireEncoder(1, CLICK_SCHEMA)
     old = WireEncoder(3, RETAILER_V1)
@@ -166,11 +172,30 @@ def test_batch_decoder_agrees_with_value_decoder_on_damaged_values():
         values.append(None if rnd.random() < 0.05 else bytes(v))
     arr = pa.array(values, pa.binary())
 
-    def same(a, b):
+    for writers, reader in [({1: CLICK_SCHEMA}, CLICK_SCHEMA), ({3: RETAILER_V1, 4: RETAILER_V2}, RETAILER_V2)]:
+        d, plain = WireDecoder(writers, reader), PlainDecoder(writers, reader)
+        want = []
+        for reason, sid, fields in map(plain.decode, values):
+            want.append([reason, None if reason else sid, *(fields or [None] * len(plain.names))])
         # NaN never equals itself, so compare rendered rows
-        return [repr(x) for x in a.to_pylist()] == [repr(x) for x in b.to_pylist()]
+        assert [repr([*row.values()]) for row in d.decode_arrow(arr).to_pylist()] == [*map(repr, want)]
+        assert [repr([*row.values()]) for row in d.decode_arrow(arr.slice(17, 400)).to_pylist()] == [*map(repr, want[17:417])]
 
-    for writers, reader in [({1: CLICK_SCHEMA}, CLICK_SCHEMA), ({3: RETAILER_V1, 4: RETAILER_V2}, RETAILER_V2)]:
-        d = WireDecoder(writers, reader)
-        assert same(d.decode_arrow(arr), d.decode_rows(arr))
-        assert same(d.decode_arrow(arr.slice(17, 400)), d.decode_rows(arr.slice(17, 400)))
+
+def test_batches_are_encoded_as_plain_values_read():
+    import random
+
+    pick = random.Random(5)
+    rows = [None if i % 11 == 0 else {
+        "ip": "é" * pick.randrange(3), "timestamp": pick.choice([0, -1, 63, 64, 2**63 - 1, -2**63, pick.randrange(10**12)]),
+        "url": "u" * pick.choice([0, 1, 63, 64, 9000]), "useragent": "", "sessionid": pick.choice([None, 0, -2**31, 2**31 - 1])} for i in range(400)]
+    encoder, plain = WireEncoder(1, CLICK_SCHEMA), PlainDecoder({1: CLICK_SCHEMA}, CLICK_SCHEMA)
+    batch = pa.array(rows, pa.struct(encoder.schema.arrow_fields()))
+    for first, part in ((0, batch), (7, batch.slice(7, 100)), (1, batch.slice(1, 5)), (0, batch.slice(0, 0))):
+        values = encoder.encode_arrow(part).to_pylist()
+        assert len(values) == len(part)
+        for row, value in zip(rows[first:], values):
+            assert (value is None) == (row is None)
+            assert row is None or plain.decode(value) == (None, 1, [*row.values()])
+    with pytest.raises(ValueError):
+        encoder.encode({"ip": None, "timestamp": 1, "url": "", "useragent": "", "sessionid": None})

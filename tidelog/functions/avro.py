@@ -3,9 +3,8 @@
 A wire value is one zero byte, a 4-byte big-endian schema id, then the Avro
 binary encoding of a record under that schema. Spark's own ``from_avro`` needs
 the external spark-avro module and cannot report *why* a value is bad, so the
-codec here is a small per-value helper run inside Arrow UDFs: Spark reads,
-partitions and shuffles the data; Python only turns one value's bytes into
-one row of fields and back.
+codec here runs inside Arrow UDFs: Spark reads, partitions and shuffles the data;
+Python only turns a batch of values into columns of fields and back.
 
 Supported schemas are records whose fields are the primitive types
 ``boolean, int, long, float, double, bytes, string`` or a union of ``null``
@@ -20,7 +19,6 @@ default, writer fields unknown to the reader are skipped.
 from __future__ import annotations
 
 import json
-import struct
 from dataclasses import dataclass
 from typing import Any
 
@@ -29,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelog.functions.avro_batch import decode_batch
+from tidelog.functions.avro_batch import decode_batch, encode_batch
 from tidelog.functions.shipping import ship_by_value
 
 # Reasons a wire value fails, in the order they are checked.
@@ -68,10 +66,6 @@ class UnsupportedSchema(ValueError):
     """The schema uses a type outside flat records of primitives."""
 
 
-class _BadBody(Exception):
-    pass
-
-
 @dataclass(frozen=True)
 class AvroField:
     name: str
@@ -132,98 +126,16 @@ def parse_schema(schema_json: str) -> AvroRecord:
 # ---------------------------------------------------------------- decoding
 
 
-def _read_varint(buf: bytes, pos: int, max_bytes: int) -> tuple[int, int]:
-    n = 0
-    shift = 0
-    for i in range(max_bytes):
-        b = buf[pos]
-        pos += 1
-        n |= (b & 0x7F) << shift
-        if not b & 0x80:
-            return n, pos
-        shift += 7
-    raise _BadBody("varint too long")
-
-
-def _read_int(buf: bytes, pos: int) -> tuple[int, int]:
-    n, pos = _read_varint(buf, pos, 5)
-    n &= 0xFFFFFFFF
-    return (n >> 1) ^ -(n & 1), pos
-
-
-def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    n, pos = _read_varint(buf, pos, 10)
-    n &= 0xFFFFFFFFFFFFFFFF
-    return (n >> 1) ^ -(n & 1), pos
-
-
-def _read_bytes(buf: bytes, pos: int) -> tuple[bytes, int]:
-    size, pos = _read_long(buf, pos)
-    end = pos + size
-    if size < 0 or end > len(buf):
-        raise _BadBody("length out of range")
-    return buf[pos:end], end
-
-
-def _read_string(buf: bytes, pos: int) -> tuple[str, int]:
-    raw, pos = _read_bytes(buf, pos)
-    return raw.decode("utf-8"), pos  # strict: invalid UTF-8 is a bad body
-
-
-def _read_boolean(buf: bytes, pos: int) -> tuple[bool, int]:
-    b = buf[pos]
-    if b > 1:
-        raise _BadBody("boolean out of range")
-    return b == 1, pos + 1
-
-
-def _read_fixed(fmt: str, size: int):
-    def read(buf: bytes, pos: int) -> tuple[float, int]:
-        if pos + size > len(buf):
-            raise _BadBody("truncated")
-        return struct.unpack_from(fmt, buf, pos)[0], pos + size
-
-    return read
-
-
-_READERS = {
-    "boolean": _read_boolean,
-    "int": _read_int,
-    "long": _read_long,
-    "float": _read_fixed("<f", 4),
-    "double": _read_fixed("<d", 8),
-    "bytes": _read_bytes,
-    "string": _read_string,
-}
-
-
-def _field_reader(field: AvroField):
-    if len(field.branches) == 1:
-        return _READERS[field.value_type]
-    branch_readers = [None if b == "null" else _READERS[b] for b in field.branches]
-
-    def read_union(buf: bytes, pos: int):
-        idx, pos = _read_long(buf, pos)
-        if idx < 0 or idx >= len(branch_readers):
-            raise _BadBody("union index out of range")
-        reader = branch_readers[idx]
-        return (None, pos) if reader is None else reader(buf, pos)
-
-    return read_union
-
-
 class WireDecoder:
     """Decodes wire values written under any of ``writers`` into ``reader``."""
 
     def __init__(self, writers: dict[int, str], reader: str):
         self.reader = parse_schema(reader)
-        names = [f.name for f in self.reader.fields]
-        self._plans: dict[int, tuple[list, list]] = {}
+        self._fills: dict[int, list] = {}
         self._writers: dict[int, AvroRecord] = {}
         for sid, text in writers.items():
             writer = parse_schema(text)
             self._writers[int(sid)] = writer
-            steps = [(_field_reader(f), names.index(f.name) if f.name in names else -1) for f in writer.fields]
             written = {f.name for f in writer.fields}
             fill = []
             for i, f in enumerate(self.reader.fields):
@@ -237,33 +149,7 @@ class WireDecoder:
                     fill.append((i, None))
                 else:
                     raise UnsupportedSchema(f"field {f.name} has no default for schema {sid}")
-            self._plans[int(sid)] = (steps, fill)
-
-    def decode(self, value: bytes | None) -> tuple[str | None, int | None, list | None]:
-        """(reason, schema id, reader-ordered field values) for one value."""
-        if value is None:
-            return None, None, None
-        if len(value) < 5 or value[0] != 0:
-            return BAD_HEADER, None, None
-        sid = int.from_bytes(value[1:5], "big", signed=True)
-        plan = self._plans.get(sid)
-        if plan is None:
-            return UNKNOWN_SCHEMA, sid, None
-        steps, fill = plan
-        out = [None] * len(self.reader.fields)
-        pos = 5
-        try:
-            for read, idx in steps:
-                v, pos = read(value, pos)
-                if idx >= 0:
-                    out[idx] = v
-        except (_BadBody, IndexError, UnicodeDecodeError, struct.error):
-            return BAD_BODY, sid, None
-        if pos != len(value):
-            return BAD_BODY, sid, None
-        for i, v in fill:
-            out[i] = v
-        return None, sid, out
+            self._fills[int(sid)] = fill
 
     def output_type(self) -> T.StructType:
         return T.StructType(
@@ -276,29 +162,7 @@ class WireDecoder:
 
     def decode_arrow(self, values: pa.Array) -> pa.StructArray:
         """Decode a batch: all values at once with NumPy (see ``avro_batch``)."""
-        fills = {sid: plan[1] for sid, plan in self._plans.items()}
-        return decode_batch(values, self._writers, fills, self.reader, self.reader.arrow_fields())
-
-    def decode_rows(self, values: pa.Array) -> pa.StructArray:
-        """Decode a batch value by value; the plain form of ``decode_arrow``."""
-        n_fields = len(self.reader.fields)
-        reasons: list = []
-        ids: list = []
-        cols: list[list] = [[] for _ in range(n_fields)]
-        for v in values.to_pylist():
-            reason, sid, out = self.decode(v)
-            reasons.append(reason)
-            ids.append(sid if reason is None else None)
-            if out is None:
-                for c in cols:
-                    c.append(None)
-            else:
-                for c, x in zip(cols, out):
-                    c.append(x)
-        arrays = [pa.array(reasons, pa.string()), pa.array(ids, pa.int32())]
-        arrays += [pa.array(c, f.type) for c, f in zip(cols, self.reader.arrow_fields())]
-        names = ["reason", "schema_id"] + [f.name for f in self.reader.fields]
-        return pa.StructArray.from_arrays(arrays, names=names)
+        return decode_batch(values, self._writers, self._fills, self.reader, self.reader.arrow_fields())
 
 
 def decode_wire(value: Column | str, writers: dict[int, str], reader: str) -> Column:
@@ -339,61 +203,23 @@ def with_decoded_wire(df: DataFrame, writers: dict[int, str], reader: str, value
 # ---------------------------------------------------------------- encoding
 
 
-def _zigzag(n: int, out: bytearray) -> None:
-    u = ((n << 1) ^ (n >> 63)) & 0xFFFFFFFFFFFFFFFF
-    while u > 0x7F:
-        out.append((u & 0x7F) | 0x80)
-        u >>= 7
-    out.append(u)
-
-
-def _write_value(kind: str, v: Any, out: bytearray) -> None:
-    if kind in ("int", "long"):
-        _zigzag(int(v), out)
-    elif kind == "string":
-        raw = v.encode("utf-8")
-        _zigzag(len(raw), out)
-        out += raw
-    elif kind == "bytes":
-        _zigzag(len(v), out)
-        out += v
-    elif kind == "double":
-        out += struct.pack("<d", v)
-    elif kind == "float":
-        out += struct.pack("<f", v)
-    elif kind == "boolean":
-        out.append(1 if v else 0)
-
-
 class WireEncoder:
     """Encodes rows of a record's fields as wire values under one schema id."""
 
     def __init__(self, schema_id: int, schema: str):
         self.schema = parse_schema(schema)
-        self.header = b"\x00" + int(schema_id).to_bytes(4, "big", signed=True)
+        self.header = wire_header(schema_id)
+
+    def encode_arrow(self, rows: pa.StructArray) -> pa.Array:
+        return encode_batch(rows, self.schema.fields, self.header)
 
     def encode(self, row: dict | None) -> bytes | None:
-        return None if row is None else self.header + self.encode_fields(self.schema, row)
-
-    @staticmethod
-    def encode_fields(schema: AvroRecord, row: dict) -> bytes:
-        out = bytearray()
-        for f in schema.fields:
-            v = row.get(f.name)
-            if len(f.branches) > 1:
-                if v is None:
-                    if not f.nullable:
-                        raise ValueError(f"field {f.name} is null but not nullable")
-                    _zigzag(f.branches.index("null"), out)
-                    continue
-                _zigzag(f.branches.index(f.value_type), out)
-            elif v is None:
-                raise ValueError(f"field {f.name} is null but not nullable")
-            _write_value(f.value_type, v, out)
-        return bytes(out)
+        """One row, for constants and examples."""
+        return self.encode_arrow(pa.array([row], pa.struct(self.schema.arrow_fields())))[0].as_py()
 
-    def encode_arrow(self, rows: pa.StructArray) -> pa.Array:
-        return pa.array([self.encode(r) for r in rows.to_pylist()], pa.binary())
+
+def wire_header(schema_id: int) -> bytes:
+    return b"\x00" + int(schema_id).to_bytes(4, "big", signed=True)
 
 
 def upgraded_wire(value: Column, schema_id: Column, versions: dict[int, str], latest: int) -> Column:
@@ -401,16 +227,16 @@ def upgraded_wire(value: Column, schema_id: Column, versions: dict[int, str], la
     decoding them. This needs versions whose fields begin the latest schema's
     fields: what is missing at the end is appended with its defaults."""
     target, out = parse_schema(versions[latest]), F.when(schema_id == latest, value)
-    header = b"\x00" + latest.to_bytes(4, "big", signed=True)
     for version, schema in versions.items():
         known = parse_schema(schema).fields
         if version == latest:
             continue
         if [(f.name, f.branches) for f in known] != [(f.name, f.branches) for f in target.fields[:len(known)]]:
             raise UnsupportedSchema(f"schema {version} is not the beginning of schema {latest}")
-        added = AvroRecord(target.name, target.fields[len(known):])
-        defaults = WireEncoder.encode_fields(added, {f.name: f.default for f in added.fields if f.default is not _NO_DEFAULT})
-        out = out.when(schema_id == version, F.concat(F.lit(header), F.substring(value, 6, 2**31 - 1), F.lit(defaults)))
+        added = target.fields[len(known):]
+        row = {f.name: None if f.default is _NO_DEFAULT else f.default for f in added}
+        defaults = encode_batch(pa.array([row], pa.struct(AvroRecord("added", added).arrow_fields())), added, b"")[0].as_py()
+        out = out.when(schema_id == version, F.concat(F.lit(wire_header(latest)), F.substring(value, 6, 2**31 - 1), F.lit(defaults)))
     return out
 
 
