@@ -20,13 +20,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelog.llm.tables import documents, written
+from tidelog.llm.tables import documents, kept, written
 
 BLOCK_CHARS = 4096
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-# A value is hot above this share of the rows, so there are at most 1 / HOT_SHARE hot values.
-HOT_SHARE = 1 / 256
-SLICES = 64
+# A value is hot above this share of the rows, or this number of rows if that is less.
+HOT_SHARE, SLICE_ROWS = 1 / 256, 1 << 16
+LEAST_SLICES = 64
 
 
 def _named(rows: DataFrame, values: list[str]) -> DataFrame:
@@ -35,17 +35,19 @@ def _named(rows: DataFrame, values: list[str]) -> DataFrame:
     digest = F.xxhash64(*values)
     counts = rows.groupBy(digest.alias("digest")).agg(F.count(F.lit(1)).alias("n"))
     total = rows.count()
-    hot = [row.digest for row in counts.filter(F.col("n") > max(total * HOT_SHARE, SLICES)).select("digest").collect()]
-    is_hot = digest.isin(hot) if hot else F.lit(False)
-    numbered = rows.withColumn("spot", F.monotonically_increasing_id()).withColumn(
-        "slice", F.when(is_hot, F.pmod(F.xxhash64("row"), F.lit(SLICES))).otherwise(0))
+    # no slice holds more than about SLICE_ROWS rows, however many a value has
+    slices = F.greatest(F.lit(LEAST_SLICES), F.ceil(F.col("n") / SLICE_ROWS)).cast("int")
+    hot = kept(counts.filter(F.col("n") > min(max(total * HOT_SHARE, LEAST_SLICES), SLICE_ROWS)).select("digest", slices.alias("slices")))
+    # a row for each SLICE_ROWS rows at most, or 1 / HOT_SHARE of them
+    numbered = rows.withColumn("spot", F.monotonically_increasing_id()).withColumn("digest", digest).join(
+        F.broadcast(hot), "digest", "left").withColumn("slice", F.coalesce(F.pmod(F.xxhash64("row"), "slices"), F.lit(0)))
     first = F.min("spot").over(Window.partitionBy(*values, "slice"))
     named = numbered.withColumn("name", first).withColumn(
-        "hot_value", F.when(is_hot & (F.col("spot") == F.col("name")), F.struct(*values)))
-    named = written(named.drop("spot", "slice", *values), "block-names")
-    if not hot:
+        "hot_value", F.when(F.col("slices").isNotNull() & (F.col("spot") == F.col("name")), F.struct(*values)))
+    named = written(named.drop("spot", "digest", "slices", "slice", *values), "block-names")
+    if hot.isEmpty():
         return named.drop("hot_value")
-    # at most SLICES rows for each hot value
+    # a row for each slice of a hot value
     joined = named.filter("hot_value is not null").select(
         F.col("name").alias("sliced"), F.min("name").over(Window.partitionBy("hot_value")).alias("whole"))
     return named.drop("hot_value").join(F.broadcast(joined), F.col("name") == F.col("sliced"), "left").withColumn(
