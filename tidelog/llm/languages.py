@@ -8,7 +8,9 @@ the language with the largest cosine.
 
 Only the text enters a prediction. Defined results: a text that is null or has
 no letter is ``und`` with score 0, as is every text when nothing was learned.
-Equal cosines go to the first language in alphabetical order.
+Equal cosines go to the first language in alphabetical order. Repeated rows are
+predicted each on their own. Very long texts are read whole; their runs are added up
+a few thousand at a time, so memory grows only with the text itself.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from tidelog.llm.tables import documents
 DIMENSIONS = 1024
 CHUNK_CHARS = 1 << 18
 CHUNK_TEXTS = 64
+CHUNK_RUNS = 4096
 UNKNOWN = "und"
 
 
@@ -62,8 +65,15 @@ def _text_vectors(texts: list[str | None], table: np.ndarray):
         owner = np.repeat(np.arange(last - first), [len(text) for text in lowered])
         at = np.flatnonzero(symbols[1:-1]) + 1
         runs, spots = np.unique(symbols[at - 1] << 42 | symbols[at] << 21 | symbols[at + 1], return_inverse=True)
-        counts = np.bincount(owner[at] * len(runs) + spots, minlength=(last - first) * len(runs))
-        yield counts.reshape(last - first, len(runs)).astype(np.float32) @ _run_vectors(runs)
+        vectors = np.zeros((last - first, DIMENSIONS), dtype=np.float32)
+        order = np.argsort(spots, kind="stable")
+        borders = np.searchsorted(spots[order], np.arange(0, len(runs) + CHUNK_RUNS, CHUNK_RUNS))
+        for part, (a, b) in enumerate(zip(borders[:-1], borders[1:])):
+            some = runs[part * CHUNK_RUNS:(part + 1) * CHUNK_RUNS]
+            places = owner[at[order[a:b]]] * len(some) + spots[order[a:b]] - part * CHUNK_RUNS
+            counts = np.bincount(places, minlength=(last - first) * len(some))
+            vectors += counts.reshape(last - first, len(some)).astype(np.float32) @ _run_vectors(some)
+        yield vectors
         first = last
 
 

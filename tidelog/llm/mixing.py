@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.llm.tables import documents, written
@@ -84,6 +84,13 @@ def _running(rows: DataFrame, group: str, amount: str, order: list[str], name: s
         name, F.col("before") + F.col("own")).drop("before", "own")
 
 
+def scaled(count: Column, by: Column, of: Column, up: bool = False) -> Column:
+    """``count * by / of`` in whole numbers, rounded down or ``up``. The product may
+    have 38 digits, so it holds for any number of words."""
+    product = count.cast("decimal(19,0)") * by.cast("decimal(19,0)")
+    return F.call_function("div", product + (of - 1).cast("decimal(19,0)") if up else product, of.cast("decimal(19,0)"))
+
+
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most_repeats: int = MOST_REPEATS,
         slot_words: int = SLOT_WORDS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     """Two tables: ``sized``, a row for each document with its ``row`` number,
@@ -115,8 +122,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
     turns = placed.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(most_repeats - 1)))).withColumn(
         "at", F.col("start") + F.col("turn") * F.col("source_size")).withColumn(
         "to", F.least(F.col("at") + F.col("size"), end)).filter("at < to")
-    block = lambda word: F.floor(word * F.col("slots") / end)
-    border = lambda rank: F.ceil(rank * end / F.col("slots"))
+    block = lambda word: scaled(word, F.col("slots"), end)
+    border = lambda rank: scaled(rank, end, F.col("slots"), up=True)
     parts = turns.withColumn("rank", F.explode(F.sequence(block(F.col("at")), block(F.col("to") - 1)))).withColumn(
         "first", F.greatest("at", border(F.col("rank")))).withColumn("last", F.least("to", border(F.col("rank") + 1)))
     mixture = drawn.join(parts.filter("first < last"), ["source_no", "rank"]).select(
