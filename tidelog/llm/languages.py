@@ -27,7 +27,7 @@ from tidelog.llm.tables import documents
 DIMENSIONS = 1024
 CHUNK_CHARS = 1 << 18
 CHUNK_TEXTS = 64
-CHUNK_RUNS = 4096
+CHUNK_RUNS = 8192
 UNKNOWN = "und"
 
 
@@ -57,7 +57,8 @@ def _text_vectors(texts: list[str | None], table: np.ndarray):
     first = 0
     while first < len(texts):
         last, chars = first, 0
-        while last < len(texts) and last - first < CHUNK_TEXTS and (last == first or chars < CHUNK_CHARS):
+        while last < len(texts) and last - first < CHUNK_TEXTS and (
+                last == first or chars + len(texts[last] or "") <= CHUNK_CHARS):
             chars += len(texts[last] or "")
             last += 1
         lowered = [f" {(text or '').lower()} " for text in texts[first:last]]
@@ -65,14 +66,10 @@ def _text_vectors(texts: list[str | None], table: np.ndarray):
         owner = np.repeat(np.arange(last - first), [len(text) for text in lowered])
         at = np.flatnonzero(symbols[1:-1]) + 1
         runs, spots = np.unique(symbols[at - 1] << 42 | symbols[at] << 21 | symbols[at + 1], return_inverse=True)
+        counts = np.bincount(owner[at] * len(runs) + spots, minlength=(last - first) * len(runs)).reshape(last - first, len(runs))
         vectors = np.zeros((last - first, DIMENSIONS), dtype=np.float32)
-        order = np.argsort(spots, kind="stable")
-        borders = np.searchsorted(spots[order], np.arange(0, len(runs) + CHUNK_RUNS, CHUNK_RUNS))
-        for part, (a, b) in enumerate(zip(borders[:-1], borders[1:])):
-            some = runs[part * CHUNK_RUNS:(part + 1) * CHUNK_RUNS]
-            places = owner[at[order[a:b]]] * len(some) + spots[order[a:b]] - part * CHUNK_RUNS
-            counts = np.bincount(places, minlength=(last - first) * len(some))
-            vectors += counts.reshape(last - first, len(some)).astype(np.float32) @ _run_vectors(some)
+        for part in range(0, len(runs), CHUNK_RUNS):
+            vectors += counts[:, part:part + CHUNK_RUNS].astype(np.float32) @ _run_vectors(runs[part:part + CHUNK_RUNS])
         yield vectors
         first = last
 
