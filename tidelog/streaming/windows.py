@@ -53,8 +53,10 @@ def count_clicks_by_window(spark: SparkSession, source_dir: str, registry_df: Da
         records = new_records(decoded, seen, batch_id).persist()
         counted = records.filter("reason is null and key is not null").drop("reason")
         placed = assign_windows(with_carried_time(counted, times, batch_id), size, slide)
-        placed = placed.filter(~late_flag(retention)).drop("stream_time").persist()
-        part = placed.groupBy(*LOG_KEY).agg(F.count(F.lit(1)).alias("clicks"))
+        placed = placed.filter(~late_flag(retention)).drop("stream_time")
+        if each_record:
+            placed.persist()
+        part = placed.groupBy(*LOG_KEY).agg(F.count(F.lit(1)).alias("clicks")).persist()
         # a window bounds the rows of one key, so they are numbered in one sort
         nth = F.row_number().over(Window.partitionBy(*LOG_KEY).orderBy("offset")).cast("long")
         before, changes = windows.rows(spark, batch_id), placed.withColumn("clicks", nth) if each_record else part
@@ -67,6 +69,7 @@ def count_clicks_by_window(spark: SparkSession, source_dir: str, registry_df: Da
         mark_times(counted, times, batch_id)
         windows.commit(part, batch_id, lambda rows: _still_open(rows, times.rows(spark), retention))
         mark_seen(batch, seen, batch_id)
+        part.unpersist()
         placed.unpersist()
         records.unpersist()
 
