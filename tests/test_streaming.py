@@ -13,8 +13,9 @@ import pytest
 from tests import bruteforce as B
 from tests.compare import spark_rows
 from tests.conftest import data_root
-from tests.logs import at, rows, secs, write_log
+from tests.logs import ORDER_SCHEMA, at, click_value, retailer_value, rows, secs, write_log, write_registry
 from tidelog.functions import primitives as P
+from tidelog.functions.avro import WireEncoder
 from tidelog.plans import amounts, clicks, orders, retailers
 from tidelog.streaming import changelogs, jobs, records, tables, windows
 from tidelog.streaming.sinks import committed_batches
@@ -274,7 +275,6 @@ def test_late_counts_and_dropped_records_are_all_records(spark, scratch, data_di
 
 def test_closed_windows_leave_the_state(spark, scratch):
     """Clicks two days apart: after a merge only the new windows are kept."""
-    from tests.logs import click_value, write_registry
     folder = f"{scratch}/in"
     os.makedirs(folder)
     write_registry(folder)
@@ -296,3 +296,31 @@ def test_a_batch_run_again_changes_nothing(spark, scratch):
     assert rows(table.rows(spark)) == [("a", 12), ("b", 20)]
     assert rows(table.rows(spark, before=1)) == [("a", 3), ("b", 5)]
     assert rows(tables.LiveTable(f"{scratch}/t", ["k"], {"n": "sum(n)"}).rows(spark)) == [("a", 12), ("b", 20)]
+
+
+def small_logs(folder, parts):
+    """Four records of each log, as one file or as a folder of ``parts`` files."""
+    order = WireEncoder(2, ORDER_SCHEMA)
+    logs = {
+        "amount_log": ("shop.amounts", lambda i: b"k%d" % (i % 2), lambda i: bytes([0, 0, 0, i])),
+        "click_log": ("web.clicks", lambda i: b"a%d" % (i % 2), lambda i: click_value()),
+        "order_log": ("shop.orders", lambda i: b"o%d" % i, lambda i: order.encode(
+            {"orderId": f"o{i}", "retailerId": 1, "quantity": i, "product": f"p{i % 2}"})),
+        "retailer_log": ("shop.retailers", lambda i: bytes([0, 0, 0, i % 3]), lambda i: retailer_value(i % 3, f"r{i}", 1.5)),
+    }
+    for table, (topic, key, value) in logs.items():
+        records_ = [(topic, 0, i, at(i), key(i), value(i)) for i in range(4)]
+        if parts == 1:
+            write_log(folder, table, records_)
+        for part in range(parts if parts > 1 else 0):
+            write_log(f"{folder}/{table}.parquet", table, records_[part::parts], name=f"part-{part}")
+    write_registry(folder)
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    jobs.amount_stream_increment,
+], ids=lambda job: job.__name__)
+def test_a_log_may_be_a_folder_of_files(spark, scratch, job):
+    got = spark_rows(job(spark, small_logs(f"{scratch}/several", 2)))
+    assert got and got == spark_rows(job(spark, small_logs(f"{scratch}/one", 1)))

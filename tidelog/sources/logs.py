@@ -56,12 +56,10 @@ def read_log_stream(
     """A log folder as an unbounded stream of envelope rows.
 
     New Parquet files dropped into ``folder`` become new micro-batches. With
-    ``name`` only the file ``<name>.parquet`` (or files of that name pattern)
-    in the folder is read.
+    ``name`` only the table ``<name>.parquet`` is read, whether it is one file or
+    a folder of files, and others whose names begin like it.
     """
     reader = spark.readStream.schema(ENVELOPE)
-    if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(folder if name is None else f"{folder.rstrip('/')}/{name}*.parquet")
