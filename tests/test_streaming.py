@@ -324,6 +324,7 @@ def small_logs(folder, parts):
     changelogs.amount_table_stream,
     jobs.click_count_by_agent_stream,
     windows.hopping_count_changelog_stream,
+    windows.click_hopping_count_by_agent,
 ], ids=lambda job: job.__name__)
 def test_a_log_may_be_a_folder_of_files(spark, scratch, job):
     got = spark_rows(job(spark, small_logs(f"{scratch}/several", 2)))
