@@ -325,6 +325,7 @@ def small_logs(folder, parts):
     jobs.click_count_by_agent_stream,
     windows.hopping_count_changelog_stream,
     windows.click_hopping_count_by_agent,
+    windows.late_updates_stream,
 ], ids=lambda job: job.__name__)
 def test_a_log_may_be_a_folder_of_files(spark, scratch, job):
     got = spark_rows(job(spark, small_logs(f"{scratch}/several", 2)))
