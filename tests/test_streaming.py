@@ -329,6 +329,7 @@ def small_logs(folder, parts):
     jobs.materialize_table,
     jobs.orders_per_product_20s,
     changelogs.retailer_table_stream,
+    jobs.resume_or_replay,
 ], ids=lambda job: job.__name__)
 def test_a_log_may_be_a_folder_of_files(spark, scratch, job):
     got = spark_rows(job(spark, small_logs(f"{scratch}/several", 2)))
