@@ -332,6 +332,7 @@ def small_logs(folder, parts):
     jobs.resume_or_replay,
     changelogs.retailers_per_location_stream,
     jobs.stream_sink,
+    jobs.stream_source,
 ], ids=lambda job: job.__name__)
 def test_a_log_may_be_a_folder_of_files(spark, scratch, job):
     got = spark_rows(job(spark, small_logs(f"{scratch}/several", 2)))
