@@ -29,6 +29,13 @@ def test_words_give_the_ids_of_whole_texts(direct):
     assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in got] == [direct(text) for text in texts]
 
 
+def test_marks_after_a_word_give_the_ids_of_whole_texts(direct):
+    texts = [f"so {word}{mark} {word}{mark}{mark} {mark} end" for word in ("the", "Unmemoed", "é", "漢字", "²", "a1") for mark in ".,!?;:|&$%#*"]
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        got = encode_texts({"file": file.read()}, texts)
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in got] == [direct(text) for text in texts]
+
+
 def test_added_token_keeps_its_id():
     with open(tokenizer_path(), encoding="utf-8") as file:
         ids, = encode_texts({"file": file.read()}, ["a b <|endoftext|> c"])

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,8 @@ AMBIGUOUS_BLANK = re.compile(r" (?!\S)(?<=\s )")
 # Words made only of letters, plain punctuation and single line feeds, and their parts.
 PLAIN_WORD = re.compile(r"(?!\n)(?:[^\W\d_]|[.,!?;:|&$%#*]|\n(?!\n))+")
 PLAIN_PART = re.compile(r"[^\W\d_]+|[.,!?;:|&$%#*]+|\n")
+# Marks that may end such a word.
+PLAIN_ENDS = frozenset(".,!?;:|&$%#*")
 
 
 def tokenizer_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -46,8 +49,10 @@ def _memo(file: str):
     tokenizer = Tokenizer.from_str(file)
     model, to_symbols = tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
+    packer = cache(lambda size: struct.Struct(f"<{size}I").pack)
+
     def pack(ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return packer(len(ids))(*ids)
 
     def merged(part: str) -> bytes:
         return pack([token.id for token in model.tokenize(to_symbols(part)[0][0])])
@@ -69,6 +74,8 @@ def _memo(file: str):
                 ids = pack([token.id for token in model.tokenize("\u0120" + word)])  # the blank's symbol
             elif word.isalpha():
                 ids = merged(" " + word)
+            elif word[-1:] in PLAIN_ENDS and word[:-1].isalpha():  # most plain words, without a search
+                ids = self[word[:-1]] + parts[word[-1]]
             elif PLAIN_WORD.fullmatch(word) and (found := PLAIN_PART.findall(word)) and all(
                     part.isalpha() for part in found if part[0].isalnum()):
                 ids = (self[found[0]] if len(found) > 1 else merged(" " + word)) + b"".join(map(parts.__getitem__, found[1:]))
