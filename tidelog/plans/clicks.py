hopping_changelog_unwindowed: number window updates in smaller blocks

Symptom: publishing the window updates spilled to disk, and a few tasks did all of the numbering.
Evidence: offsets were numbered in blocks of 131,072 log offsets, but each log offset brings one update per source partition and window. On a 46 MB click log (4.9 million updates) two tasks sorted everything; the larger one held 940 MB and the job spilled 177 MB.
Fix: updates are numbered in blocks of 2,048 log offsets. Order, offsets and rows of the topic stay the same.
Effect: at 1 GB of input CPU 1029 -> 1053 s, shuffle 2.95 -> 3.23 GB, spill 1.29 -> 0.48 GB, read 0.46 -> 0.46 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 1745 -> 1443 MB; at 6 GB of input CPU 5023 -> 4775 s, shuffle 18.89 -> 20.46 GB, spill 10.83 -> 0.58 GB, read 2.77 -> 2.77 GB, longest task 73 -> 20 s, peak JVM execution memory of a task 1812 -> 1141 MB; with hot keys, at 1 GB of input CPU 1013 -> 1006 s, shuffle 2.95 -> 3.23 GB, spill 1.28 -> 0.60 GB, read 0.46 -> 0.46 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 1745 -> 1443 MB.

@@ -32,6 +32,9 @@ CLICK_FIELDS = {"ip": "ip", "ts_ms": "timestamp", "url": "url", "useragent": "us
 HOP_SIZE, HOP_SLIDE = "10 seconds", "2 seconds"
 TUMBLE_SIZE = "20 seconds"
 RETENTION = "1 day"
+# Log offsets whose window updates are numbered in one sort. An offset is a record in
+# every source partition, each with an update for every window that holds it.
+UPDATES_BLOCK = 1 << 11
 
 # One row per click log position with its number of copies.
 CLICK_POSITIONS_WITH_COPIES_SQL = """
@@ -129,7 +132,8 @@ def publish_counts(updates: DataFrame, folder: str, topic: str, num_partitions:
         F.current_timestamp().alias("timestamp"),
         *order,
     )
-    write_topic(place_records(records, topic, num_partitions, order, offset_block(order[0]), [F.col(order[0])]), f"{folder}/{topic}")
+    block = offset_block(order[0], UPDATES_BLOCK)
+    write_topic(place_records(records, topic, num_partitions, order, block, [F.col(order[0])]), f"{folder}/{topic}")
 
 
 def unwindow_key(spark: SparkSession, data_dir: str) -> DataFrame:
