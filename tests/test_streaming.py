@@ -242,6 +242,29 @@ def test_window_counts_per_commit(spark, scratch, odd):
     assert spark_rows(windows.click_hopping_count_by_agent(spark, odd)) == spark_rows(clicks.click_hopping_count_by_agent(spark, odd))
 
 
+@pytest.mark.parametrize("each_record, updates", [
+    (True, [(0, b"", 1), (0, b"a", 1), (0, b"a", 2), (1, b"a", 3)]),
+    (False, [(0, b"", 1), (0, b"a", 2), (1, b"a", 3)]),
+])
+def test_window_counts_read_a_batch_once(spark, scratch, each_record, updates):
+    """Made-up clicks: repeated positions, missing keys or values and a damaged value,
+    some of them again in a second batch."""
+    folder, good = f"{scratch}/in", click_value()
+    os.makedirs(folder)
+    write_registry(folder)
+    first = [(0, b"a", good), (0, b"a", good), (1, None, good), (2, b"a", None), (3, b"a", b"\1"), (4, b"a", good), (5, b"", good)]
+    for i, batch in enumerate([first, [*first, (6, b"a", good)]]):
+        write_log(folder, "click_log", [("web.clicks", 0, offset, at(0), key, value) for offset, key, value in batch],
+                  name=f"click_log-{i}")
+        os.utime(f"{folder}/click_log-{i}.parquet", (1_700_000_000 + i,) * 2)
+    query = windows.count_clicks_by_window(spark, folder, registry(spark, folder), f"{scratch}/out", f"{scratch}/cp",
+                                           each_record=each_record, trigger=AVAILABLE_NOW, max_files=1)
+    assert query.recentProgress[0]["numInputRows"] == len(first)
+    changes = committed_batches(spark, f"{scratch}/out/changes").filter(f"window_start = '{at(0):%F %T}'")
+    assert rows(changes.select("batch", "key", P.decode_int64("value"))) == updates
+    assert rows(jobs.read_quarantine(spark, f"{scratch}/out").select("log_offset")) == [(3,)]
+
+
 def timed_amounts(folder, batches):
     """One partition with records at the given seconds, a file for each batch."""
     offset = 0

@@ -34,14 +34,16 @@ def seen_offsets(folder: str) -> LiveTable:
     return LiveTable(f"{folder}/seen", BLOCK, {"bits": "bitmap_or_agg(bits)"})
 
 
-def new_records(batch: DataFrame, seen: LiveTable, batch_id: int) -> DataFrame:
-    """The records of ``batch`` that no earlier batch held, one row each."""
+def new_records(batch: DataFrame, seen: LiveTable, batch_id: int, source: DataFrame | None = None) -> DataFrame:
+    """The records of ``batch`` that no earlier batch held, one row each. Given the
+    ``source`` that ``batch`` was decoded from, nothing is decoded just to find the
+    offsets."""
     spark = batch.sparkSession
     placed = batch.withColumn("block", F.bitmap_bucket_number("offset"))
     old, records = seen.rows(spark, batch_id), placed.dropDuplicates(POSITION)
     if old is None:
         return records.drop("block")
-    lowest = placed.agg(F.min("block")).first()[0]
+    lowest = (source or batch).agg(F.min(F.bitmap_bucket_number("offset"))).first()[0]
     byte = F.expr("cast(conv(hex(substring(bits, cast(bitmap_bit_position(offset) div 8 as int) + 1, 1)), 16, 10) as int)")
     known = F.expr("shiftright(byte, cast(bitmap_bit_position(offset) % 8 as int)) & 1")
     return (records.join(old.filter(F.col("block") >= F.lit(lowest)), BLOCK, "left").withColumn("byte", byte)

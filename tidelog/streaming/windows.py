@@ -50,13 +50,17 @@ def count_clicks_by_window(spark: SparkSession, source_dir: str, registry_df: Da
     def each(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_topic(batch, registry_df, CLICKS[1]).filter("value is not null").select(
             "topic", "partition", "offset", "timestamp", "key", "rec.reason")
-        records = new_records(decoded, seen, batch_id).persist()
+        records = new_records(decoded, seen, batch_id, batch).persist()
+        list_failures(records, "reason", folder, batch_id)  # first, as it fills the cache in one pass
         counted = records.filter("reason is null and key is not null").drop("reason")
         placed = assign_windows(with_carried_time(counted, times, batch_id), size, slide)
         placed = placed.filter(~late_flag(retention)).drop("stream_time")
         if each_record:
-            placed.persist()
-        part = placed.groupBy(*LOG_KEY).agg(F.count(F.lit(1)).alias("clicks")).persist()
+            # dealt out by window once, both to number the rows and to count them
+            placed = placed.repartition(*LOG_KEY).persist()
+            part = placed.select(*LOG_KEY, F.lit(1).cast("long").alias("clicks"))
+        else:
+            part = placed.groupBy(*LOG_KEY).agg(F.count(F.lit(1)).alias("clicks")).persist()
         # a window bounds the rows of one key, so they are numbered in one sort
         nth = F.row_number().over(Window.partitionBy(*LOG_KEY).orderBy("offset")).cast("long")
         before, changes = windows.rows(spark, batch_id), placed.withColumn("clicks", nth) if each_record else part
@@ -65,10 +69,9 @@ def count_clicks_by_window(spark: SparkSession, source_dir: str, registry_df: Da
             changes = changes.join(before, LOG_KEY, "left").withColumn(
                 "clicks", F.col("clicks") + F.coalesce("__before", F.lit(0))).drop("__before")
         write_batch(changes.withColumn("value", P.encode_int64("clicks")).drop("clicks"), f"{folder}/changes", batch_id)
-        list_failures(records, "reason", folder, batch_id)
         mark_times(counted, times, batch_id)
         windows.commit(part, batch_id, lambda rows: _still_open(rows, times.rows(spark), retention))
-        mark_seen(batch, seen, batch_id)
+        mark_seen(records, seen, batch_id)
         part.unpersist()
         placed.unpersist()
         records.unpersist()
