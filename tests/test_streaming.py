@@ -265,6 +265,16 @@ def test_window_counts_read_a_batch_once(spark, scratch, each_record, updates):
     assert rows(jobs.read_quarantine(spark, f"{scratch}/out").select("log_offset")) == [(3,)]
 
 
+def test_final_window_counts_take_one_shuffle(spark, scratch):
+    """The agent "a" has clicks in two partitions; a missing key counts nowhere."""
+    write_log(scratch, "click_log", [("web.clicks", partition, offset, at(0), key, click_value()) for partition, offset, key in [
+        (0, 0, b"a"), (0, 1, b"a"), (0, 1, b"a"), (1, 0, b"a"), (1, 1, None), (1, 2, b"b")]])
+    write_registry(scratch)
+    counts = windows.click_hopping_count_by_agent(spark, scratch)
+    assert rows(counts.filter(f"window_start = '{at(0):%F %T}'").select("agent", "clicks")) == [("a", 3), ("b", 1)]
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def timed_amounts(folder, batches):
     """One partition with records at the given seconds, a file for each batch."""
     offset = 0

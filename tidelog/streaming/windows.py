@@ -127,8 +127,10 @@ def click_hopping_count_by_agent(spark: SparkSession, data_dir: str) -> DataFram
     """Clicks per agent in 10 s windows every 2 s, late ones accepted for a day: the
     last published update of each window."""
     changes = window_changes(spark, data_dir, "click_hopping_count_by_agent", False)
-    last = changes.groupBy(*LOG_KEY).agg(F.max("clicks").alias("clicks"))
-    return last.groupBy("key", "window_start", "window_end").agg(F.sum("clicks").alias("clicks")).select(
+    window = ["key", "window_start", "window_end"]
+    # dealt out by window, the updates of all its partitions meet in one shuffle
+    last = changes.repartition(*window).groupBy(*LOG_KEY).agg(F.max("clicks").alias("clicks"))
+    return last.groupBy(*window).agg(F.sum("clicks").alias("clicks")).select(
         P.decode_utf8("key").alias("agent"), "window_start", "window_end", "clicks")
 
 
